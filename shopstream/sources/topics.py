@@ -114,9 +114,11 @@ def encode_views(views: DataFrame) -> DataFrame:
     )
 
 
-def encode_map(entries: DataFrame) -> DataFrame:
-    """(key, value) records of map entries: product key, plain-text category value."""
+def encode_map(entries: DataFrame, *leading: str) -> DataFrame:
+    """(key, value) records of map entries: product key, plain-text category
+    value; ``leading`` columns are kept in front."""
     return entries.select(
+        *leading,
         F.col("productid").cast("binary").alias("key"),
         F.col("categoryid").cast("binary").alias("value"),
     )
