@@ -25,9 +25,10 @@ def utc_stamp(ts: Column, pattern: str = ARCHIVE_STAMP) -> Column:
     return F.date_format(wall, pattern)
 
 
-def archive_name(prefix: str, ts: Column, extension: str) -> Column:
+def archive_name(prefix: str | Column, ts: Column, extension: str) -> Column:
     """``<prefix><UTC yyyyMMdd_HHmmss><extension>``, the name a consumed file is archived under."""
-    return F.concat(F.lit(prefix), utc_stamp(ts), F.lit(extension))
+    head = F.lit(prefix) if isinstance(prefix, str) else prefix
+    return F.concat(head, utc_stamp(ts), F.lit(extension))
 
 
 def ratio(numerator: str | Column, denominator: str | Column) -> Column:

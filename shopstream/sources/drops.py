@@ -58,10 +58,9 @@ def classify_lines(drop_lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_views(drop_lines: DataFrame) -> DataFrame:
-    """Good view records of view files with lineage and archive name."""
-    lines = classify_lines(drop_lines.where(record_type(F.col("drop_file")) == VIEW))
-    good = lines.where(F.col("status") == "good")
+def good_views(classified: DataFrame) -> DataFrame:
+    """Decoded good view lines of classified lines, with lineage and archive name."""
+    good = classified.where((F.col("record_type") == VIEW) & (F.col("status") == "good"))
     return good.select(
         "drop_file",
         "line_no",
@@ -70,10 +69,9 @@ def ingest_views(drop_lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_orders(drop_lines: DataFrame) -> DataFrame:
-    """Good order records of order files with lineage and archive name."""
-    lines = classify_lines(drop_lines.where(record_type(F.col("drop_file")) == ORDER))
-    good = lines.where(F.col("status") == "good")
+def good_orders(classified: DataFrame) -> DataFrame:
+    """Decoded good order lines of classified lines, with lineage and archive name."""
+    good = classified.where((F.col("record_type") == ORDER) & (F.col("status") == "good"))
     return good.select(
         "drop_file",
         "line_no",
@@ -82,13 +80,24 @@ def ingest_orders(drop_lines: DataFrame) -> DataFrame:
     )
 
 
+def bad_lines(classified: DataFrame) -> DataFrame:
+    """Classified lines that are neither good nor blank."""
+    return classified.where(F.col("status") == "bad").select("drop_file", "line_no", "record_type", "line")
+
+
+def ingest_views(drop_lines: DataFrame) -> DataFrame:
+    """Good view records of view files with lineage and archive name."""
+    return good_views(classify_lines(drop_lines.where(record_type(F.col("drop_file")) == VIEW)))
+
+
+def ingest_orders(drop_lines: DataFrame) -> DataFrame:
+    """Good order records of order files with lineage and archive name."""
+    return good_orders(classify_lines(drop_lines.where(record_type(F.col("drop_file")) == ORDER)))
+
+
 def quarantine(drop_lines: DataFrame) -> DataFrame:
     """Lines of view and order files that are neither good nor blank."""
-    return (
-        classify_lines(drop_lines)
-        .where(F.col("status") == "bad")
-        .select("drop_file", "line_no", "record_type", "line")
-    )
+    return bad_lines(classify_lines(drop_lines))
 
 
 def audit(drop_lines: DataFrame) -> DataFrame:
@@ -109,10 +118,7 @@ def audit(drop_lines: DataFrame) -> DataFrame:
         "good_lines",
         "bad_lines",
         "blank_lines",
-        F.concat(prefix, F.date_format(
-            F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("dropped_at").cast("timestamp_ntz")),
-            "yyyyMMdd_HHmmss",
-        ), F.lit(".json")).alias("archived_as"),
+        archive_name(prefix, F.col("dropped_at"), ".json").alias("archived_as"),
     )
 
 
