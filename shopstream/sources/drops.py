@@ -58,25 +58,29 @@ def classify_lines(drop_lines: DataFrame) -> DataFrame:
     )
 
 
-def good_views(classified: DataFrame) -> DataFrame:
-    """Decoded good view lines of classified lines, with lineage and archive name."""
+def good_views(classified: DataFrame, *keep: str) -> DataFrame:
+    """Decoded good view lines of classified lines, with lineage and archive
+    name; ``keep`` columns of the lines are carried along."""
     good = classified.where((F.col("record_type") == VIEW) & (F.col("status") == "good"))
     return good.select(
         "drop_file",
         "line_no",
         *J.decode_view(F.col("payload")),
         archive_name(VIEW_FILE_PREFIX, F.col("dropped_at"), ".json").alias("archived_as"),
+        *keep,
     )
 
 
-def good_orders(classified: DataFrame) -> DataFrame:
-    """Decoded good order lines of classified lines, with lineage and archive name."""
+def good_orders(classified: DataFrame, *keep: str) -> DataFrame:
+    """Decoded good order lines of classified lines, with lineage and archive
+    name; ``keep`` columns of the lines are carried along."""
     good = classified.where((F.col("record_type") == ORDER) & (F.col("status") == "good"))
     return good.select(
         "drop_file",
         "line_no",
         *J.decode_order(F.col("payload")),
         archive_name(ORDER_FILE_PREFIX, F.col("dropped_at"), ".json").alias("archived_as"),
+        *keep,
     )
 
 
