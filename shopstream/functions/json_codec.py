@@ -24,30 +24,27 @@ INT32_MAX = 2147483647
 
 
 def _json_type(value: Column, path: str) -> Column:
-    """JSON type name of the value at ``path``; null when the path is absent."""
-    return F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+    """JSON type name of the value at ``path``: ``VOID`` when absent or null."""
+    return F.coalesce(F.schema_of_variant(F.try_variant_get(value, path, "variant")), F.lit("VOID"))
 
 
-def _absent_or_null(kind: Column) -> Column:
-    return kind.isNull() | (kind == F.lit("VOID"))
+# Each check reads its type name once: expensive expressions are not repeated
+# inside one expression tree.
 
 
 def is_text(value: Column, path: str) -> Column:
     """Field is missing, JSON null, or a JSON string."""
-    kind = _json_type(value, path)
-    return _absent_or_null(kind) | (kind == F.lit("STRING"))
+    return _json_type(value, path).isin("VOID", "STRING")
 
 
 def is_object(value: Column, path: str) -> Column:
     """Field is missing, JSON null, or a JSON object."""
-    kind = _json_type(value, path)
-    return _absent_or_null(kind) | kind.startswith("OBJECT<")
+    return _json_type(value, path).rlike("^(VOID$|OBJECT<)")
 
 
 def is_array(value: Column, path: str) -> Column:
     """Field is missing, JSON null, or a JSON array."""
-    kind = _json_type(value, path)
-    return _absent_or_null(kind) | kind.startswith("ARRAY<")
+    return _json_type(value, path).rlike("^(VOID$|ARRAY<)")
 
 
 def is_integer(value: Column, path: str, low: int | None = None, high: int | None = None) -> Column:
@@ -55,30 +52,71 @@ def is_integer(value: Column, path: str, low: int | None = None, high: int | Non
 
     Integers without fraction or exponent parse as BIGINT; ``3.0`` parses as a
     decimal and ``1e3`` as a double, and integers beyond 64 bits as decimals,
-    so all of those are rejected.
+    so all of those are rejected. The type name and the range test are
+    joined into one tag (``BIGINT:true`` when in range) so that each is
+    computed once.
     """
     kind = _json_type(value, path)
-    ok = kind == F.lit("BIGINT")
-    if low is not None or high is not None:
-        number = F.try_variant_get(value, path, "bigint")
-        if low is not None:
-            ok = ok & (number >= F.lit(low))
-        if high is not None:
-            ok = ok & (number <= F.lit(high))
-    return _absent_or_null(kind) | ok
+    if low is None and high is None:
+        return kind.isin("VOID", "BIGINT")
+    number = F.try_variant_get(value, path, "bigint")
+    in_range = F.lit(True)
+    if low is not None:
+        in_range = in_range & (number >= F.lit(low))
+    if high is not None:
+        in_range = in_range & (number <= F.lit(high))
+    return F.concat_ws(":", kind, in_range.cast("string")).isin("VOID", "BIGINT:true")
+
+
+def wrap_payload(text: Column) -> Column:
+    """Parse ``[`` + text + ``]``: the parser then rejects anything after a
+    single value, which it would otherwise ignore."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def object_in(wrapped: Column) -> Column:
+    """The single JSON object of a wrapped payload (see ``wrap_payload``), else null.
+
+    Bare numbers, strings, arrays, broken JSON and data after the object give
+    null.
+    """
+    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    is_obj = F.try_variant_get(wrapped, "$[0]", "map<string,variant>").isNotNull()
+    return F.when(single & is_obj, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def parse_object(text: Column) -> Column:
     """Parse text holding exactly one JSON object into a VARIANT, else null.
 
-    Bare numbers, strings, arrays, broken JSON and trailing data after the
-    object all give null.
+    For whole tables prefer ``with_payload``, which parses each text once.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    is_obj = F.schema_of_variant(first).startswith("OBJECT<")
-    return F.when(wrapped.isNotNull() & single & is_obj, first)
+    return object_in(wrap_payload(text))
+
+
+def with_payload(df, text: str, name: str = "payload"):
+    """Add column ``name``: the parsed object of column ``text``, else null.
+
+    The wrapped parse is its own column, so it runs once per row although
+    the object test reads it three times.
+    """
+    return (
+        df.withColumn("_wrapped", wrap_payload(F.col(text)))
+        .withColumn(name, object_in(F.col("_wrapped")))
+        .drop("_wrapped")
+    )
+
+
+def select_where(df, condition: Column, *columns: Column | str):
+    """Rows of ``df`` meeting ``condition``, projected to ``columns``.
+
+    Equivalent to ``df.where(condition).select(*columns)``, but written as a
+    generator: the optimizer moves a plain filter below the projections that
+    parse payloads and inlines the parse into the predicate, repeating it for
+    every field check. Here the condition and the columns are evaluated once
+    per row, over the already parsed payload.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
 
 
 def view_is_good(value: Column) -> Column:
@@ -97,9 +135,8 @@ def view_is_good(value: Column) -> Column:
 
 
 def _item_is_good(item: Column) -> Column:
-    kind = F.schema_of_variant(item)
-    return (kind == F.lit("VOID")) | (
-        kind.startswith("OBJECT<")
+    return (
+        F.coalesce(F.schema_of_variant(item), F.lit("VOID")).rlike("^(VOID$|OBJECT<)")
         & is_text(item, "$.productid")
         & is_integer(item, "$.quantity", INT32_MIN, INT32_MAX)
     )

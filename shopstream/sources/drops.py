@@ -42,27 +42,29 @@ def classify_lines(drop_lines: DataFrame) -> DataFrame:
     good line.
     """
     kind = record_type(F.col("drop_file"))
-    parsed = J.parse_object(F.col("line"))
     good = F.when(
         F.col("record_type") == VIEW, J.view_is_good(F.col("payload"))
     ).otherwise(J.order_is_good(F.col("payload")))
-    return (
+    tagged = (
         drop_lines.withColumn("record_type", kind)
         .where(F.col("record_type").isNotNull())
         .withColumn("blank", F.coalesce(J.is_blank(F.col("line")), F.lit(True)))
-        .withColumn("payload", F.when(~F.col("blank"), parsed))
-        .withColumn(
-            "status",
-            F.when(F.col("blank"), F.lit("blank")).when(good, F.lit("good")).otherwise(F.lit("bad")),
-        )
+        .withColumn("_text", F.when(~F.col("blank"), F.col("line")))
+    )
+    parsed = J.with_payload(tagged, "_text").drop("_text")
+    return parsed.withColumn(
+        "status",
+        F.when(F.col("blank"), F.lit("blank")).when(good, F.lit("good")).otherwise(F.lit("bad")),
     )
 
 
 def good_views(classified: DataFrame, *keep: str) -> DataFrame:
     """Decoded good view lines of classified lines, with lineage and archive
     name; ``keep`` columns of the lines are carried along."""
-    good = classified.where((F.col("record_type") == VIEW) & (F.col("status") == "good"))
-    return good.select(
+    good = (F.col("record_type") == VIEW) & (F.col("status") == "good")
+    return J.select_where(
+        classified,
+        good,
         "drop_file",
         "line_no",
         *J.decode_view(F.col("payload")),
@@ -74,8 +76,10 @@ def good_views(classified: DataFrame, *keep: str) -> DataFrame:
 def good_orders(classified: DataFrame, *keep: str) -> DataFrame:
     """Decoded good order lines of classified lines, with lineage and archive
     name; ``keep`` columns of the lines are carried along."""
-    good = classified.where((F.col("record_type") == ORDER) & (F.col("status") == "good"))
-    return good.select(
+    good = (F.col("record_type") == ORDER) & (F.col("status") == "good")
+    return J.select_where(
+        classified,
+        good,
         "drop_file",
         "line_no",
         *J.decode_order(F.col("payload")),
@@ -86,7 +90,7 @@ def good_orders(classified: DataFrame, *keep: str) -> DataFrame:
 
 def bad_lines(classified: DataFrame) -> DataFrame:
     """Classified lines that are neither good nor blank."""
-    return classified.where(F.col("status") == "bad").select("drop_file", "line_no", "record_type", "line")
+    return J.select_where(classified, F.col("status") == "bad", "drop_file", "line_no", "record_type", "line")
 
 
 def ingest_views(drop_lines: DataFrame) -> DataFrame:

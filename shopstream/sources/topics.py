@@ -31,22 +31,23 @@ def records_of(records: DataFrame, topic: str) -> DataFrame:
 
 
 def _with_payload(records: DataFrame) -> DataFrame:
-    text = F.col("value").cast("string")
-    return records.withColumn("value_text", text).withColumn("payload", J.parse_object(F.col("value_text")))
+    return J.with_payload(records.withColumn("value_text", F.col("value").cast("string")), "value_text")
 
 
 def decode_views(records: DataFrame) -> DataFrame:
     """Good view records with their topic position."""
     decoded = _with_payload(records_of(records, VIEWS_TOPIC))
-    good = decoded.where(J.view_is_good(F.col("payload")))
-    return good.select("partition", "offset", "timestamp", *J.decode_view(F.col("payload")))
+    return J.select_where(
+        decoded, J.view_is_good(F.col("payload")), "partition", "offset", "timestamp", *J.decode_view(F.col("payload"))
+    )
 
 
 def decode_orders(records: DataFrame) -> DataFrame:
     """Good order records with their topic position."""
     decoded = _with_payload(records_of(records, ORDERS_TOPIC))
-    good = decoded.where(J.order_is_good(F.col("payload")))
-    return good.select("partition", "offset", "timestamp", *J.decode_order(F.col("payload")))
+    return J.select_where(
+        decoded, J.order_is_good(F.col("payload")), "partition", "offset", "timestamp", *J.decode_order(F.col("payload"))
+    )
 
 
 def quarantine(records: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def quarantine(records: DataFrame) -> DataFrame:
     good = F.when(F.col("topic") == VIEWS_TOPIC, J.view_is_good(F.col("payload"))).otherwise(
         J.order_is_good(F.col("payload"))
     )
-    return decoded.where(~good).select("topic", "partition", "offset", "value_text")
+    return J.select_where(decoded, ~good, "topic", "partition", "offset", "value_text")
 
 
 def as_views(decoded: DataFrame) -> DataFrame:
