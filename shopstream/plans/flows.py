@@ -96,6 +96,7 @@ def run_report_flow(
     n: int = R.DEFAULT_N,
     max_files_per_trigger: int | None = None,
     archive_dir: str | None = None,
+    map_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Dropped files to the three reports.
 
@@ -110,7 +111,9 @@ def run_report_flow(
     archive = (lambda kind: f"{archive_dir}/{kind}") if archive_dir else (lambda kind: None)
     SF.ingest_drop_files(spark, f"{drop_root}/{SF.VIEW_FILES}", D.VIEW, work_dir, max_files_per_trigger, archive("views"))
     SF.ingest_drop_files(spark, f"{drop_root}/{SF.ORDER_FILES}", D.ORDER, work_dir, max_files_per_trigger, archive("orders"))
-    SF.stream_category_map(spark, f"{drop_root}/{SF.MAP_FILES}", work_dir, 1, archive("maps"))
+    # Several map files in one micro-batch are merged in landing order, so the
+    # upsert needs no one-file-per-batch limit.
+    SF.stream_category_map(spark, f"{drop_root}/{SF.MAP_FILES}", work_dir, map_files_per_trigger, archive("maps"))
 
     views = stream_parquet(spark, f"{work_dir}/views", INGESTED_VIEW)
     Q.run(views.select("productid", "userid", "drop_file"), f"{work_dir}/_checkpoints/view_pairs",

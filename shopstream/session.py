@@ -18,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # State of streaming aggregates can grow with the catalog and users;
     # RocksDB keeps it off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": (
