@@ -38,6 +38,16 @@ def order_lines(orders: DataFrame) -> DataFrame:
     )
 
 
+def orders_by_user(orders: DataFrame) -> DataFrame:
+    """(userid, lineitems): orders keyed by their buyer."""
+    return orders.select("userid", "lineitems")
+
+
+def basket_lines(baskets: DataFrame) -> DataFrame:
+    """(productid, quantity) of every basket entry, without the user."""
+    return baskets.select(F.inline("itemList"))
+
+
 def valid_lines(orders: DataFrame) -> DataFrame:
     """(userid, productid, quantity) of lines with a user and a product.
 

@@ -59,6 +59,11 @@ def with_global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank")
     return ranked.drop("_part", "_row_id", "_offset")
 
 
+def sort_by_measure(df: DataFrame, measure: str, key: str) -> DataFrame:
+    """Whole frame sorted by ``measure`` descending, ties by ``key`` (range-partitioned sort)."""
+    return df.orderBy(*desc_measure_then_id(measure, key))
+
+
 def desc_measure_then_id(measure: str, key: str) -> list[Column]:
     """Measure descending, ties by key ascending in binary order, nulls first."""
     return [F.col(measure).desc(), F.col(key).asc_nulls_first()]

@@ -113,3 +113,11 @@ def category_sizes(current_map: DataFrame) -> DataFrame:
     return current_map.groupBy(F.col("categoryid").alias("category_name")).agg(
         F.count(F.lit(1)).alias("product_count")
     )
+
+
+def read_category_map(spark, path: str) -> DataFrame:
+    """The current map from map CSV files under ``path`` (folder or glob),
+    applied in landing order with every file's header skipped."""
+    from shopstream.sources.drops import read_drop_files
+
+    return current_category_map(read_drop_files(spark, path))

@@ -175,5 +175,15 @@ def read_drop_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole so that line numbers are exact; a dropped file
     is one producer's output, so one file is one task.
     """
-    raw = spark.read.option("wholetext", True).text(path)
+    raw = spark.read.text(path, wholetext=True)
     return lines_of_files(whole_files(raw))
+
+
+def read_views(spark: SparkSession, path: str) -> DataFrame:
+    """Good view records of JSON-lines view files under ``path`` (folder or glob)."""
+    return good_views(classify_lines(read_drop_files(spark, path)))
+
+
+def read_orders(spark: SparkSession, path: str) -> DataFrame:
+    """Good order records of JSON-lines order files under ``path`` (folder or glob)."""
+    return good_orders(classify_lines(read_drop_files(spark, path)))

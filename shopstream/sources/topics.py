@@ -25,6 +25,13 @@ VIEW_PAIRS_TOPIC = "product-view-pairs"
 TOTALS_TOPIC = "product-totals"
 
 
+def decode_key_value(records: DataFrame, key_as: str = "key", value_as: str = "value") -> DataFrame:
+    """Keep key and value as UTF-8 text under new names."""
+    return records.select(
+        F.col("key").cast("string").alias(key_as), F.col("value").cast("string").alias(value_as)
+    )
+
+
 def records_of(records: DataFrame, topic: str) -> DataFrame:
     """Records of one topic."""
     return records.where(F.col("topic") == topic)

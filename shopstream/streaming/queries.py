@@ -65,7 +65,9 @@ def run(
     By default it processes everything available and stops (``availableNow``);
     with ``continuous=True`` it polls every ``interval`` and the running query
     is returned. ``sink`` is a ``foreachBatch`` function; without it the rows
-    go to Spark's file sink at ``path``, which commits each batch exactly once.
+    go to Spark's file sink at ``path``, which commits each batch exactly once,
+    or with ``fmt="kafka"`` to the topic named ``path`` (key and value
+    columns; broker options set on the session or the stream).
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
@@ -73,6 +75,8 @@ def run(
     writer = writer.trigger(processingTime=interval) if continuous else writer.trigger(availableNow=True)
     if sink is not None:
         writer = writer.foreachBatch(sink)
+    elif fmt == "kafka":
+        writer = writer.format("kafka").option("topic", path)
     else:
         writer = writer.format(fmt).option("path", path)
     query = writer.start()
