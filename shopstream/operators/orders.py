@@ -90,6 +90,17 @@ def user_product_units(orders: DataFrame) -> DataFrame:
     )
 
 
+def product_activity(orders: DataFrame) -> DataFrame:
+    """(productid, buyer_count, quantity) in one pass over the order lines.
+
+    Lines are first reduced per (user, product); the per-product step then
+    counts buyers and sums units from those partial rows.
+    """
+    return user_product_units(orders).groupBy("productid").agg(
+        F.count(F.lit(1)).alias("buyer_count"), F.sum("quantity").alias("quantity")
+    )
+
+
 def user_baskets(orders: DataFrame) -> DataFrame:
     """Every item a user bought, one entry per line, sorted by product then quantity.
 

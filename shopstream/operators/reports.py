@@ -168,20 +168,20 @@ def approx_category_viewers(views: DataFrame, current_map: DataFrame, lg_k: int
 def product_scorecard(views: DataFrame, orders: DataFrame, current_map: DataFrame) -> DataFrame:
     """One row per known product: category, viewers, buyers, units and conversion.
 
-    The four per-product inputs are stacked and reduced by product in one
-    aggregation instead of three full outer joins.
+    The per-product inputs (map, viewers, buyers with units) are stacked and
+    reduced by product in one aggregation instead of full outer joins; buyers
+    and units come from one pass over the orders.
     """
     null_str, null_long = F.lit(None).cast("string"), F.lit(None).cast("bigint")
-    cols = ["productid", "category_name", "view_count", "buyer_count", "quantity"]
-    mapped = category_lookup(current_map).select("productid", "category_name", null_long.alias("view_count"),
-                                                 null_long.alias("buyer_count"), null_long.alias("quantity"))
-    viewed = V.viewers_per_product(views).select("productid", null_str.alias("category_name"), "view_count",
-                                                 null_long.alias("buyer_count"), null_long.alias("quantity"))
-    buyers = O.buyers_per_product(orders).select("productid", null_str.alias("category_name"),
-                                                 null_long.alias("view_count"), "buyer_count", null_long.alias("quantity"))
-    totals = O.product_totals(orders).select("productid", null_str.alias("category_name"),
-                                             null_long.alias("view_count"), null_long.alias("buyer_count"), "quantity")
-    stacked = mapped.select(cols).unionByName(viewed).unionByName(buyers).unionByName(totals)
+    mapped = category_lookup(current_map).select(
+        "productid", "category_name", null_long.alias("view_count"), null_long.alias("buyer_count"),
+        null_long.alias("quantity"))
+    viewed = V.viewers_per_product(views).select(
+        "productid", null_str.alias("category_name"), "view_count", null_long.alias("buyer_count"),
+        null_long.alias("quantity"))
+    bought = O.product_activity(orders).select(
+        "productid", null_str.alias("category_name"), null_long.alias("view_count"), "buyer_count", "quantity")
+    stacked = mapped.unionByName(viewed).unionByName(bought)
     reduced = stacked.where(F.col("productid").isNotNull()).groupBy("productid").agg(
         F.max("category_name").alias("category_name"),
         F.coalesce(F.max("view_count"), F.lit(0)).alias("view_count"),

@@ -140,11 +140,12 @@ def topic_report_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
     records = read_table(spark, tables_dir, "topic_records")
     views = TP.as_views(TP.decode_views(records))
     orders = TP.decode_orders(records)
-    viewers = V.viewers_per_product(views)
-    totals = O.product_totals(orders)
-    current_map = TP.category_map_from_topic(records)
-    if out_dir:
-        viewers, totals, current_map = viewers.persist(), totals.persist(), current_map.persist()
+    # Per-product aggregates are bounded by the catalog, not by the events:
+    # cached once, each serves two of the three reports without decoding the
+    # topics again.
+    viewers = V.viewers_per_product(views).persist()
+    totals = O.product_totals(orders).persist()
+    current_map = TP.category_map_from_topic(records).persist()
     reports = three_reports(viewers, totals, current_map, n)
     if out_dir:
         write_reports(out_dir, *reports)
