@@ -164,3 +164,24 @@ def product_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmapped_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active products without a category and the activity they carry."""
     return R.unmapped_products(_views(spark, tables_dir), _orders(spark, tables_dir), _map(spark, tables_dir))
+
+
+def late_drop_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """View and order files that landed more than an hour after their stamp."""
+    from shopstream.operators.quality import late_drop_files as late
+
+    return late(_views(spark, tables_dir), _orders(spark, tables_dir))
+
+
+def resent_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message ids that arrived in more than one drop file."""
+    from shopstream.operators.quality import resent_events as resent
+
+    return resent(_views(spark, tables_dir), _orders(spark, tables_dir))
+
+
+def view_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views and distinct viewers per product and client source."""
+    from shopstream.operators.quality import view_source_mix as mix
+
+    return mix(_views(spark, tables_dir))
