@@ -37,19 +37,23 @@ def build_session(master: str | None = None, app_name: str = "shopstream", **con
     return builder.getOrCreate()
 
 
+_LOCAL_SHARED: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Folder for checkpoints and intermediate tables.
 
     On a cluster this is ``spark.checkpoint.dir``, a folder every executor
     can reach. Only when it is unset (a local session, as in tests) a private
-    folder is made under the system temporary directory and registered.
+    folder is made once per application under the system temporary directory.
+    The folder also becomes the session's checkpoint directory if it has none.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        path = configured
-    else:
-        path = tempfile.mkdtemp(prefix="shopstream-")
-        spark.conf.set("spark.checkpoint.dir", path)
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        app = spark.sparkContext.applicationId
+        if app not in _LOCAL_SHARED:
+            _LOCAL_SHARED[app] = tempfile.mkdtemp(prefix="shopstream-")
+        path = _LOCAL_SHARED[app]
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd-checkpoints"))
     return path
