@@ -109,18 +109,26 @@ def run_report_flow(
     checkpoint.
     """
     archive = (lambda kind: f"{archive_dir}/{kind}") if archive_dir else (lambda kind: None)
-    SF.ingest_drop_files(spark, f"{drop_root}/{SF.VIEW_FILES}", D.VIEW, work_dir, max_files_per_trigger, archive("views"))
-    SF.ingest_drop_files(spark, f"{drop_root}/{SF.ORDER_FILES}", D.ORDER, work_dir, max_files_per_trigger, archive("orders"))
-    # Several map files in one micro-batch are merged in landing order, so the
-    # upsert needs no one-file-per-batch limit.
-    SF.stream_category_map(spark, f"{drop_root}/{SF.MAP_FILES}", work_dir, map_files_per_trigger, archive("maps"))
-
+    # The three ingest streams are independent and run side by side; so do
+    # the two streams that read their outputs.
+    Q.finish(
+        SF.ingest_drop_files(spark, f"{drop_root}/{SF.VIEW_FILES}", D.VIEW, work_dir, max_files_per_trigger,
+                             archive("views"), wait=False),
+        SF.ingest_drop_files(spark, f"{drop_root}/{SF.ORDER_FILES}", D.ORDER, work_dir, max_files_per_trigger,
+                             archive("orders"), wait=False),
+        # Several map files in one micro-batch are merged in landing order, so
+        # the upsert needs no one-file-per-batch limit.
+        SF.stream_category_map(spark, f"{drop_root}/{SF.MAP_FILES}", work_dir, map_files_per_trigger,
+                               archive("maps"), wait=False),
+    )
     views = stream_parquet(spark, f"{work_dir}/views", INGESTED_VIEW)
-    Q.run(views.select("productid", "userid", "drop_file"), f"{work_dir}/_checkpoints/view_pairs",
-          path=f"{work_dir}/view_pairs")
     orders = stream_parquet(spark, f"{work_dir}/orders", INGESTED_ORDER)
-    Q.run(Q.product_totals(orders), f"{work_dir}/_checkpoints/product_totals",
-          sink=S.BatchFolderSink(f"{work_dir}/product_totals"), output_mode="update")
+    Q.finish(
+        Q.run(views.select("productid", "userid", "drop_file"), f"{work_dir}/_checkpoints/view_pairs",
+              path=f"{work_dir}/view_pairs", wait=False),
+        Q.run(Q.product_totals(orders), f"{work_dir}/_checkpoints/product_totals",
+              sink=S.BatchFolderSink(f"{work_dir}/product_totals"), output_mode="update", wait=False),
+    )
 
     viewers = V.viewers_from_pairs(spark.read.parquet(f"{work_dir}/view_pairs")).persist()
     totals = S.latest_rows(S.read_batches(spark, f"{work_dir}/product_totals"), ["productid"]).persist()

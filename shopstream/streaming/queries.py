@@ -59,12 +59,14 @@ def run(
     continuous: bool = False,
     interval: str = DEFAULT_INTERVAL,
     name: str | None = None,
+    wait: bool = True,
 ):
     """Start a streaming query with its own checkpoint.
 
     By default it processes everything available and stops (``availableNow``);
-    with ``continuous=True`` it polls every ``interval`` and the running query
-    is returned. ``sink`` is a ``foreachBatch`` function; without it the rows
+    with ``wait=False`` it returns at once, for ``finish`` to wait on together
+    with other queries. With ``continuous=True`` it polls every ``interval``
+    and the running query is returned. ``sink`` is a ``foreachBatch`` function; without it the rows
     go to Spark's file sink at ``path``, which commits each batch exactly once,
     or with ``fmt="kafka"`` to the topic named ``path`` (key and value
     columns; broker options set on the session or the stream).
@@ -80,12 +82,20 @@ def run(
     else:
         writer = writer.format(fmt).option("path", path)
     query = writer.start()
-    if continuous:
+    if continuous or not wait:
         return query
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {query.exception()}")
-    return query
+    return finish(query)[0]
+
+
+def finish(*queries):
+    """Wait until every query has processed its available input; raise the
+    first failure."""
+    for query in queries:
+        query.awaitTermination()
+    for query in queries:
+        if query.exception() is not None:
+            raise RuntimeError(f"streaming query failed: {query.exception()}")
+    return list(queries)
 
 
 def _folders(work_dir: str, name: str) -> tuple[str, str]:
