@@ -21,15 +21,24 @@ from shopstream.sources.category_map import category_lookup
 DEFAULT_N = 10
 
 
-def label_top(top: DataFrame, current_map: DataFrame) -> DataFrame:
-    """Inner-join a bounded top-n frame to the map's category names."""
-    return F.broadcast(top).join(category_lookup(current_map), "productid")
+def _bounded(top: DataFrame, n: int | None) -> DataFrame:
+    """Mark a top-n frame for broadcast only when n bounds its size."""
+    return F.broadcast(top) if n is not None else top
+
+
+def label_top(top: DataFrame, current_map: DataFrame, n: int | None = DEFAULT_N) -> DataFrame:
+    """Inner-join a top-n frame to the map's category names.
+
+    The top-n side is broadcast when n bounds it; without a limit the join
+    is left to Spark's size-checked choice.
+    """
+    return _bounded(top, n).join(category_lookup(current_map), "productid")
 
 
 def top_viewed(viewers: DataFrame, current_map: DataFrame, n: int = DEFAULT_N) -> DataFrame:
     """Top n products by distinct viewers, labelled; unmapped ones leave gaps."""
     top = top_n(viewers, desc_measure_then_id("view_count", "productid"), n)
-    return label_top(top, current_map).select("productid", "category_name", "view_count", "rank")
+    return label_top(top, current_map, n).select("productid", "category_name", "view_count", "rank")
 
 
 def top_viewed_report(views: DataFrame, current_map: DataFrame, n: int = DEFAULT_N) -> DataFrame:
@@ -55,7 +64,7 @@ def rank_totals(totals: DataFrame, n: int | None, order: str = "numeric") -> Dat
 def top_bought(totals: DataFrame, current_map: DataFrame, n: int = DEFAULT_N, order: str = "numeric") -> DataFrame:
     """Top n products by units bought, labelled; unmapped ones leave gaps."""
     top = rank_totals(totals, n, order)
-    return label_top(top, current_map).select("productid", "category_name", "quantity", "rank")
+    return label_top(top, current_map, n).select("productid", "category_name", "quantity", "rank")
 
 
 def top_bought_report(
@@ -65,9 +74,9 @@ def top_bought_report(
     return top_bought(O.product_totals(orders), current_map, n, order)
 
 
-def conversion(top_totals: DataFrame, viewers: DataFrame) -> DataFrame:
+def conversion(top_totals: DataFrame, viewers: DataFrame, n: int | None = DEFAULT_N) -> DataFrame:
     """Units per distinct viewer for ranked totals that were also viewed."""
-    joined = F.broadcast(top_totals).join(viewers, "productid")
+    joined = _bounded(top_totals, n).join(viewers, "productid")
     return joined.select(
         "productid",
         "view_count",
@@ -77,16 +86,18 @@ def conversion(top_totals: DataFrame, viewers: DataFrame) -> DataFrame:
     )
 
 
-def product_conversion_report(views: DataFrame, orders: DataFrame, n: int = DEFAULT_N) -> DataFrame:
+def product_conversion_report(views: DataFrame, orders: DataFrame, n: int | None = DEFAULT_N) -> DataFrame:
     """Conversion of the n best-selling products that were also viewed.
 
     Only views of those n products are counted: the views are semi-joined to
     the bounded top-n list before the distinct count.
     """
     top = rank_totals(O.product_totals(orders), n)
+    if n is None:
+        return conversion(top, V.viewers_per_product(views), n)
     top_ids = F.broadcast(top.select("productid"))
     pairs = V.view_pairs(views).join(top_ids, "productid", "left_semi")
-    return conversion(top, V.viewers_from_pairs(pairs))
+    return conversion(top, V.viewers_from_pairs(pairs), n)
 
 
 def product_conversion_all(views: DataFrame, orders: DataFrame) -> DataFrame:

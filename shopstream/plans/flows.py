@@ -63,8 +63,8 @@ def three_reports(viewers: DataFrame, totals: DataFrame, current_map: DataFrame,
     """(top_viewed, top_bought, conversion) from per-product viewers and totals."""
     top_viewed = R.top_viewed(viewers, current_map, n)
     ranked = R.rank_totals(totals, n)
-    top_bought = R.label_top(ranked, current_map).select("productid", "category_name", "quantity", "rank")
-    conversion = R.conversion(ranked, viewers)
+    top_bought = R.label_top(ranked, current_map, n).select("productid", "category_name", "quantity", "rank")
+    conversion = R.conversion(ranked, viewers, n)
     return top_viewed, top_bought, conversion
 
 

@@ -93,3 +93,13 @@ def test_baskets(feed):
     assert merged == {"u1": [("p1", 4), ("p2", 9), ("p3", 100)], "u2": [("p1", 21)], "u3": [("p5", 4)]}
     arrays = {r.userid: (r.productids, r.quantities) for r in O.basket_arrays(O.basket_payloads(O.merged_baskets(orders))).collect()}
     assert arrays["u1"] == (["p1", "p2", "p3"], ["4", "9", "100"])
+
+
+def test_conversion_without_limit_covers_all_viewed_best_sellers(feed):
+    views, orders, _ = feed
+    got = R.product_conversion_report(views, orders, n=None)
+    assert_same_rows(got.select("productid", "view_count", "order_count", "rank").collect(),
+                     [("p3", 1, 100, 1), ("p1", 3, 25, 2), ("p2", 2, 9, 3)])
+    assert "strategy=broadcast" not in got._jdf.queryExecution().optimizedPlan().toString()
+    bounded = R.product_conversion_report(views, orders, n=2)
+    assert "strategy=broadcast" in bounded._jdf.queryExecution().optimizedPlan().toString()
