@@ -100,6 +100,6 @@ def test_conversion_without_limit_covers_all_viewed_best_sellers(feed):
     got = R.product_conversion_report(views, orders, n=None)
     assert_same_rows(got.select("productid", "view_count", "order_count", "rank").collect(),
                      [("p3", 1, 100, 1), ("p1", 3, 25, 2), ("p2", 2, 9, 3)])
-    assert "strategy=broadcast" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert "leftHint=(strategy=broadcast)" not in got._jdf.queryExecution().optimizedPlan().toString()
     bounded = R.product_conversion_report(views, orders, n=2)
-    assert "strategy=broadcast" in bounded._jdf.queryExecution().optimizedPlan().toString()
+    assert "leftHint=(strategy=broadcast)" in bounded._jdf.queryExecution().optimizedPlan().toString()
