@@ -9,6 +9,8 @@ from shopstream.operators import orders as O
 from shopstream.operators import reports as R
 from shopstream.operators import views as V
 from shopstream.sources import category_map as M
+from shopstream.session import scratch_dir
+from shopstream.sources.reports import read_report_csv, write_report_csv
 from shopstream.sources.tables import read_table
 
 
@@ -100,14 +102,32 @@ def category_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.category_sizes(_map(spark, tables_dir))
 
 
-def top_viewed_report(spark: SparkSession, tables_dir: str, n: int = R.DEFAULT_N) -> DataFrame:
-    """The n most viewed products with their category."""
-    return R.top_viewed_report(_views(spark, tables_dir), _map(spark, tables_dir), n)
+def _published(spark: SparkSession, report: DataFrame, out_path: str | None, name: str) -> DataFrame:
+    """Write a report as one headerless CSV file and return what was written.
 
+    The report is computed once: the returned frame reads the small file
+    back instead of recomputing the report from the events.
+    """
+    path = out_path or scratch_dir(spark, name)
+    write_report_csv(report, path)
+    return read_report_csv(spark, path, report.schema)
 
-def top_bought_report(spark: SparkSession, tables_dir: str, n: int = R.DEFAULT_N) -> DataFrame:
-    """The n best-selling products with their category, ranked numerically."""
-    return R.top_bought_report(_orders(spark, tables_dir), _map(spark, tables_dir), n)
+
+def top_viewed_report(
+    spark: SparkSession, tables_dir: str, n: int = R.DEFAULT_N, out_path: str | None = None
+) -> DataFrame:
+    """The n most viewed products with their category, written as one CSV file."""
+    report = R.top_viewed_report(_views(spark, tables_dir), _map(spark, tables_dir), n)
+    return _published(spark, report, out_path, "top-viewed-report")
+
+
+def top_bought_report(
+    spark: SparkSession, tables_dir: str, n: int = R.DEFAULT_N, out_path: str | None = None
+) -> DataFrame:
+    """The n best-selling products with their category, ranked numerically,
+    written as one CSV file."""
+    report = R.top_bought_report(_orders(spark, tables_dir), _map(spark, tables_dir), n)
+    return _published(spark, report, out_path, "top-bought-report")
 
 
 def top_bought_text_order(spark: SparkSession, tables_dir: str, n: int = R.DEFAULT_N) -> DataFrame:
@@ -115,10 +135,14 @@ def top_bought_text_order(spark: SparkSession, tables_dir: str, n: int = R.DEFAU
     return R.top_bought_report(_orders(spark, tables_dir), _map(spark, tables_dir), n, order="text")
 
 
-def product_conversion_report(spark: SparkSession, tables_dir: str, n: int = R.DEFAULT_N) -> DataFrame:
-    """Units per distinct viewer of the n best sellers that were viewed."""
+def product_conversion_report(
+    spark: SparkSession, tables_dir: str, n: int = R.DEFAULT_N, out_path: str | None = None
+) -> DataFrame:
+    """Units per distinct viewer of the n best sellers that were viewed,
+    written as one CSV file."""
     report = R.product_conversion_report(_views(spark, tables_dir), _orders(spark, tables_dir), n)
-    return report.select("productid", "view_count", "order_count", "conversion_rate")
+    report = report.select("productid", "view_count", "order_count", "conversion_rate")
+    return _published(spark, report, out_path, "product-conversion-report")
 
 
 def product_conversion_all(spark: SparkSession, tables_dir: str) -> DataFrame:

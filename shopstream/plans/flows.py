@@ -18,6 +18,7 @@ from shopstream.operators import views as V
 from shopstream.sources import drops as D
 from shopstream.sources import topics as TP
 from shopstream.sources.reports import write_report_csv
+from shopstream.session import scratch_dir
 from shopstream.sources.tables import read_table
 from shopstream.sources.text import declare_table
 from shopstream.streaming import feeds as SF
@@ -143,8 +144,11 @@ def topic_report_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """The three reports from one bounded scan of the three topics.
 
     Views and orders are the decodable records (retries count again) and
-    the map is the map topic reduced to its latest value per product.
+    the map is the map topic reduced to its latest value per product. Each
+    report is written as one CSV file under ``out_dir`` (by default a new
+    folder under the shared folder).
     """
+    out_dir = out_dir or scratch_dir(spark, "topic-reports")
     records = read_table(spark, tables_dir, "topic_records")
     views = TP.as_views(TP.decode_views(records))
     orders = TP.decode_orders(records)
@@ -155,8 +159,7 @@ def topic_report_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
     totals = O.product_totals(orders).persist()
     current_map = TP.category_map_from_topic(records).persist()
     reports = three_reports(viewers, totals, current_map, n)
-    if out_dir:
-        write_reports(out_dir, *reports)
+    write_reports(out_dir, *reports)
     return report_table(*reports)
 
 

@@ -97,3 +97,14 @@ def test_report_csv_is_one_headerless_file(spark, work_dir):
     assert len(parts) == 1
     with open(os.path.join(path, parts[0]), encoding="utf-8") as handle:
         assert sorted(handle.read().splitlines()) == ["p1,3", "p2,2"]
+
+
+def test_report_csv_keeps_spaces_and_commas(spark, work_dir):
+    from shopstream.sources.reports import read_report_csv
+
+    # Made-up ids with stray spaces, a comma and a quote.
+    df = spark.createDataFrame([(" product-1", 3, 1.5), ("product-2 ", 2, None), ('a,"b', 1, 0.1)],
+                               "productid string, view_count bigint, rate double")
+    path = os.path.join(work_dir, "report")
+    write_report_csv(df, path)
+    assert_same_rows(read_report_csv(spark, path, df.schema).collect(), df.collect())
