@@ -102,3 +102,64 @@ def test_view_pairs_emitted_once_across_restart(spark, work_dir):
         F.col("properties.productid"), "userid", "drop_file"
     )
     assert_same_rows(pairs.collect(), expected.collect())
+
+
+def test_replayed_batch_leaves_no_duplicate(spark, work_dir):
+    from shopstream.streaming import sinks as S
+
+    out = os.path.join(work_dir, "out")
+    sink = S.BatchFolderSink(out)
+    batch = spark.createDataFrame([("p1", 3)], "productid string, quantity bigint")
+    sink(batch, 0)
+    sink(batch, 0)
+    sink(spark.createDataFrame([("p1", 5)], "productid string, quantity bigint"), 1)
+    log = S.read_batches(spark, out)
+    assert log.count() == 2
+    assert_same_rows(S.latest_rows(log, ["productid"]).collect(), [("p1", 5)])
+
+
+def test_continuous_ingest_picks_up_new_files(spark, work_dir):
+    from shopstream.streaming import feeds as SF
+
+    # Made-up drop files landing while the query runs.
+    drops = os.path.join(work_dir, "drops", "inbox")
+    os.makedirs(drops)
+
+    def drop(name, text):
+        with open(os.path.join(drops, name), "w", encoding="utf-8") as handle:
+            handle.write(text)
+
+    drop("product-views_20260301_000000.json", '{"userid":"u1","properties":{"productid":"p1"}}\n')
+    query = SF.ingest_drop_files(spark, os.path.join(drops, "product-views_*.json"), "view", work_dir,
+                                 continuous=True, interval="1 second")
+    try:
+        query.processAllAvailable()
+        drop("product-views_20260301_000100.json", '{"userid":"u2"}\nnot json\n')
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    views = spark.read.parquet(os.path.join(work_dir, "views")).select("userid", "productid").collect()
+    assert_same_rows(views, [("u1", "p1"), ("u2", None)])
+    bad = spark.read.parquet(os.path.join(work_dir, "quarantine", "views")).select("line_no", "line").collect()
+    assert_same_rows(bad, [(2, "not json")])
+
+
+def test_consumed_files_are_archived(spark, work_dir):
+    from shopstream.streaming import feeds as SF
+
+    # Made-up drop files, one per micro-batch.
+    drops = os.path.join(work_dir, "drops", "inbox")
+    archive = os.path.join(work_dir, "archive")
+    os.makedirs(drops)
+    for i in range(3):
+        path = os.path.join(drops, f"orders_2026030{i + 1}_000000.json")
+        with open(path, "w", encoding="utf-8") as handle:
+            handle.write(f'{{"userid":"u{i}","lineitems":[{{"productid":"p1","quantity":{i + 1}}}]}}\n')
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    SF.ingest_drop_files(spark, os.path.join(drops, "orders_*.json"), "order", work_dir,
+                         max_files_per_trigger=1, archive_dir=archive)
+    orders = spark.read.parquet(os.path.join(work_dir, "orders"))
+    assert orders.count() == 3
+    archived = [f for _, _, files in os.walk(archive) for f in files]
+    assert len(archived) >= 2
+    assert len(os.listdir(drops)) + len(archived) == 3
