@@ -172,7 +172,8 @@ def approx_category_viewers(views: DataFrame, current_map: DataFrame, lg_k: int
     sketches = V.viewer_sketches(views, lg_k).join(category_lookup(current_map), "productid")
     merged = sketches.groupBy("category_name").agg(F.hll_union_agg("sketch").alias("sketch"))
     return merged.select(
-        "category_name", F.hll_sketch_estimate("sketch").cast("bigint").alias("approx_user_count")
+        "category_name",
+        F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("bigint").alias("approx_user_count"),
     )
 
 

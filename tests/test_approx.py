@@ -39,3 +39,19 @@ def test_category_estimates(spark, data_root, folder):
     approx = {r.category_name: r.approx_user_count for r in activity.approx_category_viewers(spark, tables).collect()}
     assert set(exact) == set(approx)
     assert all(abs(approx[k] - v) <= 0.05 * v for k, v in exact.items())
+
+
+def test_category_viewed_only_by_null_users_counts_zero(spark):
+    import datetime as dt
+
+    from shopstream.operators import reports as R
+    from shopstream.schemas import PARSED_VIEW
+
+    t0 = dt.datetime(2026, 3, 1)
+    # Made-up views: category c2 is viewed only by a null user.
+    views = spark.createDataFrame(
+        [("v", "m1", "u1", ("p1",), None, "f", t0), ("v", "m2", None, ("p2",), None, "f", t0)], PARSED_VIEW
+    )
+    cmap = spark.createDataFrame([("p1", "c1", "f"), ("p2", "c2", "f")], "productid string, categoryid string, drop_file string")
+    assert sorted(tuple(r) for r in R.approx_category_viewers(views, cmap).collect()) == [("c1", 1), ("c2", 0)]
+    assert sorted(tuple(r) for r in R.top_categories_by_viewers(views, cmap).collect()) == [("c1", 1, 1), ("c2", 0, 2)]
