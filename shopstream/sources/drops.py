@@ -11,7 +11,7 @@ or bad and set aside in the quarantine with its file and line number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions import json_codec as J
@@ -130,53 +130,61 @@ def audit(drop_lines: DataFrame) -> DataFrame:
     )
 
 
-def lines_of_files(files: DataFrame) -> DataFrame:
-    """Split whole-file rows (``drop_file``, ``dropped_at``, ``text``) into numbered lines.
-
-    Lines end at ``\\n``; a final line terminator does not start another line.
-    """
-    text = F.col("text")
-    parts = F.split(text, "\n", -1)
-    trimmed = F.when(
-        text.endswith("\n"), F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
-    ).otherwise(parts)
-    return files.select(
-        "drop_file",
-        "dropped_at",
-        F.posexplode(trimmed).alias("pos", "line"),
-    ).select(
-        "drop_file",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        "dropped_at",
-        "line",
-    )
-
-
 def drop_file_label(path: Column) -> Column:
     """``<folder>/<file name>``: the last two segments of a file path."""
     return F.regexp_extract(path, r"([^/]+/[^/]+)$", 1)
 
 
-def whole_files(reader) -> DataFrame:
-    """Attach file lineage to a whole-text file read.
+# Text files are split at "\n" only, so a stray carriage return stays inside
+# its line as in the file.
+LINE_SEPARATOR = "\n"
+
+
+def raw_lines(text_rows: DataFrame) -> DataFrame:
+    """Lines of a text-file read with their file, split and landing time.
 
     The landing time of a file is its modification time in the file system.
+    ``_split`` is where the line's file split starts.
     """
-    return reader.select(
-        drop_file_label(F.col("_metadata.file_path")).alias("drop_file"),
+    return text_rows.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
         F.col("_metadata.file_modification_time").alias("dropped_at"),
-        F.col("value").alias("text"),
+        F.col("value").alias("line"),
+    )
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Exact 1-based line numbers for lines read from splittable text files.
+
+    Within a file split, lines are read in order, so an increasing id taken
+    right after the scan orders them. Each split's first id and line count,
+    and a running sum of the counts of the file's earlier splits, give every
+    line its number. Only the per-split counts (one row per split) are
+    aggregated and windowed; the lines are never gathered per file.
+    """
+    rows = raw.withColumn("_row", F.monotonically_increasing_id())
+    splits = rows.groupBy("_path", "_split").agg(
+        F.count(F.lit(1)).alias("_count"), F.min("_row").alias("_first")
+    )
+    earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("_before", F.coalesce(F.sum("_count").over(earlier), F.lit(0)))
+    numbered = rows.join(offsets, ["_path", "_split"])
+    return numbered.select(
+        drop_file_label(F.col("_path")).alias("drop_file"),
+        (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("int").alias("line_no"),
+        "dropped_at",
+        "line",
     )
 
 
 def read_drop_files(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of dropped text files as numbered lines with lineage.
 
-    Each file is read whole so that line numbers are exact; a dropped file
-    is one producer's output, so one file is one task.
+    Files are read as splittable text, so a large file spreads over many
+    tasks; line numbers are exact (see ``number_lines``).
     """
-    raw = spark.read.text(path, wholetext=True)
-    return lines_of_files(whole_files(raw))
+    return number_lines(raw_lines(spark.read.text(path, lineSep=LINE_SEPARATOR)))
 
 
 def read_views(spark: SparkSession, path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shopstream.schemas import TOPIC_RECORD
-from shopstream.sources.drops import lines_of_files, whole_files
+from shopstream.sources.drops import LINE_SEPARATOR, raw_lines
 
 # Files stay eligible however long ago they landed.
 MAX_FILE_AGE = "36500d"
@@ -33,18 +33,20 @@ def stream_drop_files(
     max_files_per_trigger: int | None = None,
     archive_dir: str | None = None,
 ) -> DataFrame:
-    """Dropped text files under ``path`` (a folder or glob) as numbered lines.
+    """Dropped text files under ``path`` (a folder or glob) as a stream of raw lines.
 
-    Each file is read whole, so line numbers are exact. When ``archive_dir``
-    is given, Spark moves every consumed file there after its batch commits
+    Rows carry their file and split (see ``sources.drops.raw_lines``); a
+    micro-batch always holds whole files, and ``sources.drops.number_lines``
+    numbers them inside the batch. When ``archive_dir`` is given, Spark moves
+    every consumed file there after its batch commits
     (``cleanSource=archive``); the archive must lie outside the watched path.
     """
-    reader = spark.readStream.format("text").option("wholetext", True).option("maxFileAge", MAX_FILE_AGE)
+    reader = spark.readStream.format("text").option("lineSep", LINE_SEPARATOR).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    return lines_of_files(whole_files(reader.load(path)))
+    return raw_lines(reader.load(path))
 
 
 def stream_topic(

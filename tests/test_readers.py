@@ -108,3 +108,25 @@ def test_report_csv_keeps_spaces_and_commas(spark, work_dir):
     path = os.path.join(work_dir, "report")
     write_report_csv(df, path)
     assert_same_rows(read_report_csv(spark, path, df.schema).collect(), df.collect())
+
+
+def test_line_numbers_exact_across_file_splits(spark, work_dir):
+    # Made-up files large enough to be cut into many splits, with blank lines,
+    # carriage returns and non-ASCII text.
+    root = os.path.join(work_dir, "split")
+    expected = []
+    for f in range(3):
+        lines = [("x" * (i % 37)) + ("é" if i % 5 == 0 else "") + ("\r" if i % 11 == 0 else "") for i in range(700)]
+        lines[10] = ""
+        name = f"product-views_2026030{f + 1}_000000.json"
+        _write(os.path.join(root, "inbox", name), "\n".join(lines) + "\n", 1_700_000_000 + f)
+        expected += [(f"inbox/{name}", i + 1, line) for i, line in enumerate(lines)]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        raw = spark.read.text(os.path.join(root, "inbox"), lineSep="\n")
+        assert raw.rdd.getNumPartitions() > 20
+        got = D.read_drop_files(spark, os.path.join(root, "inbox")).select("drop_file", "line_no", "line").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert_same_rows(got, expected)
