@@ -40,8 +40,15 @@ def test_no_python_or_cross_products(spark, small_dir, job):
 
 
 def test_top_n_is_take_ordered(spark, small_dir):
-    plan = _plan(activity.top_viewed_report(spark, small_dir))
+    from shopstream.operators import reports as R
+    from shopstream.sources.category_map import current_category_map
+    from shopstream.sources.tables import read_table
+
+    views = read_table(spark, small_dir, "product_views")
+    cmap = current_category_map(read_table(spark, small_dir, "map_lines"))
+    plan = _plan(R.top_viewed_report(views, cmap))
     assert "TakeOrderedAndProject" in plan
+    assert "BroadcastExchange" in plan
 
 
 def test_top_n_per_group_limits_before_shuffle(spark, small_dir):
