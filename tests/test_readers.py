@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
 
 from shopstream.operators import words as W
 from shopstream.sources import category_map as M
