@@ -73,3 +73,16 @@ def latest_rows(log: DataFrame, keys: list[str], order: str = BATCH) -> DataFram
     values = [c for c in log.columns if c not in keys and c != order]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(order)).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
+def read_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Current state of a streaming aggregate, read from its checkpoint.
+
+    Uses Spark's state data source: one row per key with its aggregation
+    buffer, flattened into key and value columns. Its size follows the
+    state, not the number of batches a changelog has accumulated.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    keys = [f"key.{f.name}" for f in state.schema["key"].dataType.fields]
+    values = [f"value.{f.name}" for f in state.schema["value"].dataType.fields]
+    return state.select(*keys, *values)

@@ -163,3 +163,15 @@ def test_consumed_files_are_archived(spark, work_dir):
     archived = [f for _, _, files in os.walk(archive) for f in files]
     assert len(archived) >= 2
     assert len(os.listdir(drops)) + len(archived) == 3
+
+
+def test_state_store_equals_changelog(spark, work_dir):
+    from shopstream.streaming import sinks as S
+
+    source = os.path.join(work_dir, "orders")
+    land_portion(_orders(spark, ORDERS_1), source, 1)
+    Q.run_product_totals(spark, source, work_dir)
+    land_portion(_orders(spark, ORDERS_2), source, 2)
+    final = Q.run_product_totals(spark, source, work_dir)
+    state = S.read_state(spark, os.path.join(work_dir, "_checkpoints", "product_totals"))
+    assert_same_rows(state.collect(), final.collect())
