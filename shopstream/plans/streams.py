@@ -20,12 +20,16 @@ from shopstream.streaming.sources import stream_topic
 
 
 def run_topic_view_pairs(spark: SparkSession, topic_source: str, work_dir: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Stream the views topic into (partition, offset, productid, userid) pairs."""
+    """Stream the views topic into the view-pairs topic folder: one record per
+    decoded view, keyed by product, with the source position. Returns the
+    pairs as (partition, offset, productid, userid)."""
     records = stream_topic(spark, topic_source, fmt, **options)
     pairs = TP.decode_views(records).select("partition", "offset", "productid", "userid")
     out = f"{work_dir}/view_pairs"
-    Q.run(pairs, f"{work_dir}/_checkpoints/topic_view_pairs", path=out)
-    return spark.read.parquet(out)
+    Q.run(Q.pairs_as_records(pairs, "partition", "offset"), f"{work_dir}/_checkpoints/topic_view_pairs", path=out)
+    return Q.records_as_pairs(spark.read.parquet(out), "partition", "offset").select(
+        "partition", "offset", "productid", "userid"
+    )
 
 
 def run_topic_product_totals(

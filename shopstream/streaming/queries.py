@@ -31,6 +31,21 @@ def view_pairs(views: DataFrame) -> DataFrame:
     )
 
 
+def pairs_as_records(pairs: DataFrame, *extra: str) -> DataFrame:
+    """View pairs as topic records keyed by product: key = product id, value =
+    user id, both UTF-8 (null stays null); ``extra`` columns are kept."""
+    return pairs.select(
+        F.col("productid").cast("binary").alias("key"), F.col("userid").cast("binary").alias("value"), *extra
+    )
+
+
+def records_as_pairs(records: DataFrame, *extra: str) -> DataFrame:
+    """(productid, userid) decoded from view-pair records."""
+    return records.select(
+        F.col("key").cast("string").alias("productid"), F.col("value").cast("string").alias("userid"), *extra
+    )
+
+
 def user_baskets(orders: DataFrame) -> DataFrame:
     """Running units per (user, product)."""
     return O.valid_lines(orders).groupBy("userid", "productid").agg(
@@ -104,11 +119,12 @@ def _folders(work_dir: str, name: str) -> tuple[str, str]:
 
 
 def run_view_pairs(spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Stream parsed views into the view-pairs folder; returns all pairs so far."""
+    """Stream parsed views into the view-pairs topic folder (records keyed by
+    product); returns all pairs published so far."""
     out, checkpoint = _folders(work_dir, "view_pairs")
     stream = stream_parquet(spark, source, PARSED_VIEW, max_files_per_trigger)
-    run(view_pairs(stream), checkpoint, path=out)
-    return spark.read.parquet(out)
+    run(pairs_as_records(view_pairs(stream), "drop_file"), checkpoint, path=out)
+    return records_as_pairs(spark.read.parquet(out), "drop_file")
 
 
 def _run_changelog(

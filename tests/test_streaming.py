@@ -175,3 +175,40 @@ def test_state_store_equals_changelog(spark, work_dir):
     final = Q.run_product_totals(spark, source, work_dir)
     state = S.read_state(spark, os.path.join(work_dir, "_checkpoints", "product_totals"))
     assert_same_rows(state.collect(), final.collect())
+
+
+def _topic(spark, rows):
+    # Made-up topic records: (topic, partition, offset, value text).
+    return spark.createDataFrame(
+        [(t, p, o, None, None if v is None else v.encode("utf-8"), T0) for t, p, o, v in rows],
+        "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp",
+    )
+
+
+TOPIC_1 = [
+    ("product-views", 0, 0, '{"userid":"u1","properties":{"productid":"p1"}}'),
+    ("product-views", 0, 1, '{"userid":"u1","properties":{"productid":"p1"}}'),
+    ("product-views", 1, 0, "not json"),
+    ("orders", 0, 0, '{"userid":"u1","lineitems":[{"productid":"p1","quantity":2}]}'),
+]
+TOPIC_2 = [
+    ("product-views", 0, 2, '{"userid":"u2"}'),
+    ("product-views", 1, 1, None),
+    ("orders", 0, 1, '{"userid":"u2","lineitems":[{"productid":"p1","quantity":3},{"productid":"p2"}]}'),
+    ("orders", 0, 2, '{"userid":"u2","lineitems":[{"productid":"p1","quantity":"3"}]}'),
+]
+
+
+def test_topic_streams_resume_without_repeats(spark, work_dir):
+    from shopstream.plans import streams
+
+    topic = os.path.join(work_dir, "topic")
+    land_portion(_topic(spark, TOPIC_1), topic, 1)
+    streams.run_topic_view_pairs(spark, topic, work_dir)
+    first = streams.run_topic_product_totals(spark, topic, work_dir)
+    assert_same_rows(first.collect(), [("p1", 2)])
+    land_portion(_topic(spark, TOPIC_2), topic, 2)
+    pairs = streams.run_topic_view_pairs(spark, topic, work_dir)
+    assert_same_rows(pairs.collect(), [(0, 0, "p1", "u1"), (0, 1, "p1", "u1"), (0, 2, None, "u2")])
+    totals = streams.run_topic_product_totals(spark, topic, work_dir)
+    assert_same_rows(totals.collect(), [("p1", 5), ("p2", 0)])
