@@ -125,13 +125,13 @@ def run_report_flow(
     views = stream_parquet(spark, f"{work_dir}/views", INGESTED_VIEW)
     orders = stream_parquet(spark, f"{work_dir}/orders", INGESTED_ORDER)
     Q.finish(
-        Q.run(views.select("productid", "userid", "drop_file"), f"{work_dir}/_checkpoints/view_pairs",
+        Q.run(Q.pairs_as_records(views, "drop_file"), f"{work_dir}/_checkpoints/view_pairs",
               path=f"{work_dir}/view_pairs", wait=False),
         Q.run(Q.product_totals(orders), f"{work_dir}/_checkpoints/product_totals",
               sink=S.BatchFolderSink(f"{work_dir}/product_totals"), output_mode="update", wait=False),
     )
 
-    viewers = V.viewers_from_pairs(spark.read.parquet(f"{work_dir}/view_pairs")).persist()
+    viewers = V.viewers_from_pairs(Q.records_as_pairs(spark.read.parquet(f"{work_dir}/view_pairs"))).persist()
     totals = S.latest_rows(S.read_batches(spark, f"{work_dir}/product_totals"), ["productid"]).persist()
     current_map = SF.read_current_map(spark, work_dir).persist()
     reports = three_reports(viewers, totals, current_map, n)
