@@ -81,9 +81,20 @@ def item_fields_from_payloads(spark: SparkSession, tables_dir: str) -> DataFrame
     return O.item_fields(O.item_payloads(_orders(spark, tables_dir)))
 
 
-def current_category_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current product-to-category map from all map files."""
-    return _map(spark, tables_dir)
+def current_category_map(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """The current product-to-category map from all map files.
+
+    Applying the files in landing order, each upserting the products it
+    lists, equals keeping per product the entry of the latest file (see
+    ``sources.category_map``). Bad lines are set aside with their file and
+    line number in ``quarantine_path`` (by default a new folder under the
+    shared folder).
+    """
+    map_lines = read_table(spark, tables_dir, "map_lines")
+    M.map_line_quarantine(map_lines).write.mode("overwrite").parquet(
+        quarantine_path or scratch_dir(spark, "map-line-quarantine")
+    )
+    return M.current_category_map(map_lines)
 
 
 def map_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
