@@ -45,23 +45,6 @@ LINEAGE = [
 PARSED_VIEW = T.StructType(VIEW.fields + LINEAGE)
 PARSED_ORDER = T.StructType(ORDER.fields + LINEAGE)
 
-# Raw lines of a dropped file.
-DROP_LINE = T.StructType(
-    [
-        T.StructField("drop_file", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("dropped_at", T.TimestampType()),
-        T.StructField("line", T.StringType()),
-    ]
-)
-
-CATEGORY_MAP = T.StructType(
-    [
-        T.StructField("productid", T.StringType()),
-        T.StructField("categoryid", T.StringType()),
-    ]
-)
-
 # A record of a message topic, as Spark's Kafka source returns it.
 TOPIC_RECORD = T.StructType(
     [
@@ -74,9 +57,6 @@ TOPIC_RECORD = T.StructType(
     ]
 )
 
-# A basket payload as published: items with numeric quantities.
-BASKET = T.StructType([T.StructField("itemList", LINE_ITEMS)])
-
 # The same payload read back with both item fields as text.
 BASKET_AS_TEXT = T.StructType(
     [
@@ -95,10 +75,3 @@ BASKET_AS_TEXT = T.StructType(
 )
 
 ITEM_AS_TEXT = "productid STRING, quantity STRING"
-
-WORD_COUNT = T.StructType(
-    [
-        T.StructField("word", T.StringType()),
-        T.StructField("count", T.IntegerType()),
-    ]
-)

@@ -21,8 +21,6 @@ from shopstream.functions import json_codec as J
 VIEWS_TOPIC = "product-views"
 ORDERS_TOPIC = "orders"
 MAP_TOPIC = "product-category-map"
-VIEW_PAIRS_TOPIC = "product-view-pairs"
-TOTALS_TOPIC = "product-totals"
 
 
 def decode_key_value(records: DataFrame, key_as: str = "key", value_as: str = "value") -> DataFrame:
