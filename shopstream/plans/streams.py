@@ -26,8 +26,9 @@ def run_topic_view_pairs(spark: SparkSession, topic_source: str, work_dir: str,
     records = stream_topic(spark, topic_source, fmt, **options)
     pairs = TP.decode_views(records).select("partition", "offset", "productid", "userid")
     out = f"{work_dir}/view_pairs"
-    Q.run(Q.pairs_as_records(pairs, "partition", "offset"), f"{work_dir}/_checkpoints/topic_view_pairs", path=out)
-    return Q.records_as_pairs(spark.read.parquet(out), "partition", "offset").select(
+    records = Q.pairs_as_records(pairs, "partition", "offset")
+    Q.run(records, f"{work_dir}/_checkpoints/topic_view_pairs", path=out)
+    return Q.records_as_pairs(Q.read_sink(spark, out, records.schema), "partition", "offset").select(
         "partition", "offset", "productid", "userid"
     )
 
@@ -43,9 +44,10 @@ def run_topic_product_totals(
     records = stream_topic(spark, topic_source, fmt, **options)
     orders = TP.decode_orders(records)
     out = f"{work_dir}/product_totals"
-    Q.run(Q.product_totals(orders), f"{work_dir}/_checkpoints/topic_product_totals",
+    totals = Q.product_totals(orders)
+    Q.run(totals, f"{work_dir}/_checkpoints/topic_product_totals",
           sink=S.BatchFolderSink(out, Q.totals_as_records), output_mode="update")
-    latest = S.latest_rows(S.read_batches(spark, out), ["key"])
+    latest = S.latest_rows(S.read_batches(spark, out, Q.totals_as_records(totals).schema), ["key"])
     return latest.select(
         F.col("key").cast("string").alias("productid"), F.col("value").cast("string").cast("bigint").alias("quantity")
     )

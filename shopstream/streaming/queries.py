@@ -113,6 +113,13 @@ def finish(*queries):
     return list(queries)
 
 
+def read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Rows committed by a file sink; empty when it has written nothing yet."""
+    if not S.path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _folders(work_dir: str, name: str) -> tuple[str, str]:
     root = work_dir.rstrip("/")
     return f"{root}/{name}", f"{root}/_checkpoints/{name}"
@@ -123,8 +130,9 @@ def run_view_pairs(spark: SparkSession, source: str, work_dir: str, max_files_pe
     product); returns all pairs published so far."""
     out, checkpoint = _folders(work_dir, "view_pairs")
     stream = stream_parquet(spark, source, PARSED_VIEW, max_files_per_trigger)
-    run(pairs_as_records(view_pairs(stream), "drop_file"), checkpoint, path=out)
-    return records_as_pairs(spark.read.parquet(out), "drop_file")
+    records = pairs_as_records(view_pairs(stream), "drop_file")
+    run(records, checkpoint, path=out)
+    return records_as_pairs(read_sink(spark, out, records.schema), "drop_file")
 
 
 def _run_changelog(
@@ -136,8 +144,9 @@ def _run_changelog(
     transform: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     out, checkpoint = _folders(work_dir, name)
+    schema = (transform(stream) if transform else stream).schema
     run(stream, checkpoint, sink=S.BatchFolderSink(out, transform), output_mode="update")
-    return S.latest_rows(S.read_batches(spark, out), keys)
+    return S.latest_rows(S.read_batches(spark, out, schema), keys)
 
 
 def run_user_baskets(

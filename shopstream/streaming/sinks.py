@@ -61,11 +61,15 @@ class BatchFolderSink:
 
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """All committed batches of a sink folder, with their ``batch_id``."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    """All committed batches of a sink folder, with their ``batch_id``.
+
+    When no batch has been written yet (an empty input) and ``schema`` (the
+    rows' schema, without ``batch_id``) is given, the result is empty.
+    """
+    if schema is not None and not path_exists(spark, path):
+        empty = spark.createDataFrame([], schema)
+        return empty.withColumn(BATCH, F.lit(None).cast("int"))
+    return spark.read.parquet(path)
 
 
 def latest_rows(log: DataFrame, keys: list[str], order: str = BATCH) -> DataFrame:

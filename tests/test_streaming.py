@@ -212,3 +212,15 @@ def test_topic_streams_resume_without_repeats(spark, work_dir):
     assert_same_rows(pairs.collect(), [(0, 0, "p1", "u1"), (0, 1, "p1", "u1"), (0, 2, None, "u2")])
     totals = streams.run_topic_product_totals(spark, topic, work_dir)
     assert_same_rows(totals.collect(), [("p1", 5), ("p2", 0)])
+
+
+def test_empty_sources_give_empty_results(spark, work_dir):
+    from shopstream.plans import streams
+
+    os.makedirs(os.path.join(work_dir, "orders"))
+    os.makedirs(os.path.join(work_dir, "views"))
+    os.makedirs(os.path.join(work_dir, "topic"))
+    assert Q.run_product_totals(spark, os.path.join(work_dir, "orders"), work_dir).count() == 0
+    assert Q.run_view_pairs(spark, os.path.join(work_dir, "views"), work_dir).count() == 0
+    assert streams.run_topic_product_totals(spark, os.path.join(work_dir, "topic"), work_dir).count() == 0
+    assert streams.run_topic_view_pairs(spark, os.path.join(work_dir, "topic"), work_dir).count() == 0
