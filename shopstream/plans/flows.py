@@ -122,17 +122,22 @@ def run_report_flow(
         SF.stream_category_map(spark, f"{drop_root}/{SF.MAP_FILES}", work_dir, map_files_per_trigger,
                                archive("maps"), wait=False),
     )
-    views = stream_parquet(spark, f"{work_dir}/views", INGESTED_VIEW)
-    orders = stream_parquet(spark, f"{work_dir}/orders", INGESTED_ORDER)
+    # An inbox without files leaves its table folder unwritten; the streams
+    # reading the tables need the folders to exist.
+    views = stream_parquet(spark, S.ensure_folder(spark, f"{work_dir}/views"), INGESTED_VIEW)
+    orders = stream_parquet(spark, S.ensure_folder(spark, f"{work_dir}/orders"), INGESTED_ORDER)
+    pair_records = Q.pairs_as_records(views, "drop_file")
+    totals_stream = Q.product_totals(orders)
     Q.finish(
-        Q.run(Q.pairs_as_records(views, "drop_file"), f"{work_dir}/_checkpoints/view_pairs",
-              path=f"{work_dir}/view_pairs", wait=False),
-        Q.run(Q.product_totals(orders), f"{work_dir}/_checkpoints/product_totals",
+        Q.run(pair_records, f"{work_dir}/_checkpoints/view_pairs", path=f"{work_dir}/view_pairs", wait=False),
+        Q.run(totals_stream, f"{work_dir}/_checkpoints/product_totals",
               sink=S.BatchFolderSink(f"{work_dir}/product_totals"), output_mode="update", wait=False),
     )
 
-    viewers = V.viewers_from_pairs(Q.records_as_pairs(spark.read.parquet(f"{work_dir}/view_pairs"))).persist()
-    totals = S.latest_rows(S.read_batches(spark, f"{work_dir}/product_totals"), ["productid"]).persist()
+    pairs = Q.records_as_pairs(Q.read_sink(spark, f"{work_dir}/view_pairs", pair_records.schema))
+    viewers = V.viewers_from_pairs(pairs).persist()
+    changelog = S.read_batches(spark, f"{work_dir}/product_totals", totals_stream.schema)
+    totals = S.latest_rows(changelog, ["productid"]).persist()
     current_map = SF.read_current_map(spark, work_dir).persist()
     reports = three_reports(viewers, totals, current_map, n)
     if out_dir:

@@ -27,6 +27,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def ensure_folder(spark: SparkSession, path: str) -> str:
+    """Create ``path`` (and parents) if it does not exist; returns it."""
+    hpath, fs = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        fs.mkdirs(hpath)
+    return path
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     hpath, fs = _fs_path(spark, path)

@@ -224,3 +224,15 @@ def test_empty_sources_give_empty_results(spark, work_dir):
     assert Q.run_view_pairs(spark, os.path.join(work_dir, "views"), work_dir).count() == 0
     assert streams.run_topic_product_totals(spark, os.path.join(work_dir, "topic"), work_dir).count() == 0
     assert streams.run_topic_view_pairs(spark, os.path.join(work_dir, "topic"), work_dir).count() == 0
+
+
+def test_report_flow_with_only_map_files(spark, work_dir):
+    from shopstream.plans import flows
+
+    # Made-up drop root holding a map file and no view or order files.
+    catalog = os.path.join(work_dir, "drops", "catalog")
+    os.makedirs(catalog)
+    with open(os.path.join(catalog, "product-category-map_20260301_000000.csv"), "w", encoding="utf-8") as handle:
+        handle.write("productid,categoryid\np1,c1\n")
+    result = flows.run_report_flow(spark, os.path.join(work_dir, "drops"), os.path.join(work_dir, "work"))
+    assert result.count() == 0
