@@ -12,6 +12,7 @@ from .compare import assert_same_rows
 
 
 def test_latest_per_key_takes_greatest_position(spark):
+    # Made-up changelog records.
     log = spark.createDataFrame(
         [(b"p1", b"9", 0), (b"p2", b"4", 0), (b"p1", b"12", 1), (b"p1", b"11", 0)],
         "key binary, value binary, offset bigint",
@@ -22,11 +23,13 @@ def test_latest_per_key_takes_greatest_position(spark):
 
 
 def test_decode_key_value(spark):
+    # Made-up topic records, one with a non-ASCII value and one all null.
     records = spark.createDataFrame([(b"p1", "cé".encode()), (None, None)], "key binary, value binary")
     assert_same_rows(TP.decode_key_value(records, "productid", "categoryid").collect(), [("p1", "cé"), (None, None)])
 
 
 def test_basket_lines_and_orders_by_user(spark):
+    # Made-up orders: one with items, one empty, one without an item list.
     orders = spark.createDataFrame(
         [("u1", [("p1", 2), ("p2", 9)], 1), ("u2", [], 2), ("u3", None, 3)],
         "userid string, lineitems array<struct<productid:string,quantity:int>>, orderid bigint",
