@@ -136,6 +136,27 @@ def latest_per_key(log: DataFrame, key: str = "key", position: str = "offset", v
     return latest
 
 
+KAFKA_PROVIDER = "org.apache.spark.sql.kafka010.KafkaSourceProvider"
+
+
+def kafka_available(spark: SparkSession) -> bool:
+    """Whether Spark's Kafka connector is on the session's class path."""
+    try:
+        spark.sparkContext._jvm.java.lang.Class.forName(KAFKA_PROVIDER)
+        return True
+    except Exception:
+        return False
+
+
+def require_kafka(spark: SparkSession) -> None:
+    """Fail early, with a clear message, when the Kafka connector is missing."""
+    if not kafka_available(spark):
+        raise RuntimeError(
+            "Spark's Kafka connector is not on the class path; start the session with the "
+            "spark-sql-kafka-0-10 package matching the Spark version, or use the file-backed topics."
+        )
+
+
 def write_topic(records: DataFrame, target: str, fmt: str = "parquet", mode: str = "append", **options) -> None:
     """Publish (key, value[, ...]) records.
 
@@ -144,6 +165,7 @@ def write_topic(records: DataFrame, target: str, fmt: str = "parquet", mode: str
     ``fmt="parquet"`` appends to the file-backed stand-in folder ``target``.
     """
     if fmt == "kafka":
+        require_kafka(records.sparkSession)
         records.write.format("kafka").option("topic", target).options(**options).save()
     else:
         records.write.mode(mode).format(fmt).options(**options).save(target)
@@ -152,6 +174,7 @@ def write_topic(records: DataFrame, target: str, fmt: str = "parquet", mode: str
 def read_topic(spark: SparkSession, source: str, fmt: str = "parquet", **options) -> DataFrame:
     """Scan a whole topic as a bounded table (``fmt="kafka"``: ``source`` is the topic)."""
     if fmt == "kafka":
+        require_kafka(spark)
         return (
             spark.read.format("kafka")
             .option("subscribe", source)

@@ -58,6 +58,9 @@ def stream_topic(
     pass through); ``fmt="parquet"`` reads the file-backed stand-in folder.
     """
     if fmt == "kafka":
+        from shopstream.sources.topics import require_kafka
+
+        require_kafka(spark)
         return (
             spark.readStream.format("kafka")
             .option("subscribe", source)

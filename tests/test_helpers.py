@@ -50,3 +50,12 @@ def test_show_report_prints_rows(spark, capsys):
     show_report(spark.createDataFrame([("p1", 3)], "productid string, view_count bigint"))
     out = capsys.readouterr().out
     assert "productid" in out and "p1" in out
+
+
+def test_kafka_paths_fail_clearly_without_the_connector(spark):
+    import pytest
+
+    if TP.kafka_available(spark):
+        pytest.skip("the Kafka connector is on the class path")
+    with pytest.raises(RuntimeError, match="Kafka connector"):
+        TP.read_topic(spark, "orders", fmt="kafka")
