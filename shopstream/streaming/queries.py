@@ -93,6 +93,9 @@ def run(
     if sink is not None:
         writer = writer.foreachBatch(sink)
     elif fmt == "kafka":
+        from shopstream.sources.topics import require_kafka
+
+        require_kafka(stream.sparkSession)
         writer = writer.format("kafka").option("topic", path)
     else:
         writer = writer.format(fmt).option("path", path)
