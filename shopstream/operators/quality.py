@@ -17,9 +17,11 @@ LATE_AFTER_SECONDS = 3600
 
 
 def written_at(drop_file) -> F.Column:
-    """Time stamped in a drop file's name (UTC), null when the name has none."""
+    """Time stamped in a drop file's name, read as UTC whatever the session
+    time zone; null when the name has no valid stamp."""
     stamp = F.regexp_extract(drop_file, NAME_STAMP, 1)
-    return F.when(stamp != "", F.to_timestamp(stamp, NAME_STAMP_FORMAT))
+    utc = F.try_to_timestamp(F.concat(stamp, F.lit("+0000")), F.lit(NAME_STAMP_FORMAT + "Z"))
+    return F.when(stamp != "", utc)
 
 
 def _files(df: DataFrame, record_type: str) -> DataFrame:

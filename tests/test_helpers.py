@@ -59,3 +59,30 @@ def test_kafka_paths_fail_clearly_without_the_connector(spark):
         pytest.skip("the Kafka connector is on the class path")
     with pytest.raises(RuntimeError, match="Kafka connector"):
         TP.read_topic(spark, "orders", fmt="kafka")
+
+
+def test_names_and_stamps_ignore_the_session_time_zone(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from shopstream.functions.naming import archive_name
+    from shopstream.operators.quality import written_at
+
+    # Made-up landing time and file names.
+    df = spark.createDataFrame(
+        [(dt.datetime(2026, 3, 2, 0, 59, 41, tzinfo=dt.timezone.utc), "f/orders_20260302_005903.json")],
+        "dropped_at timestamp, drop_file string",
+    )
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = df.select(
+                archive_name("orders_", F.col("dropped_at"), ".json").alias("name"),
+                F.unix_timestamp(written_at(F.col("drop_file"))).alias("stamp"),
+            ).collect()[0]
+            assert row.name == "orders_20260302_005941.json", zone
+            assert row.stamp == 1772413143, zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
