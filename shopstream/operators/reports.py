@@ -225,3 +225,58 @@ def unmapped_products(views: DataFrame, orders: DataFrame, current_map: DataFram
         F.sum("quantity").alias("quantity"),
     )
     return activity.join(current_map.select("productid"), "productid", "left_anti")
+
+
+def viewer_buyer_overlap(views: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per product: distinct viewers, distinct buyers, and users who both
+    viewed and bought it, with the share of viewers who bought.
+
+    Viewing and buying are flagged per (product, user) in one stacked
+    aggregation, then counted per product; no join of the two feeds.
+    """
+    viewed = V.view_pairs(views).where(F.col("productid").isNotNull() & F.col("userid").isNotNull()).select(
+        "productid", "userid", F.lit(1).alias("viewed"), F.lit(0).alias("bought")
+    )
+    bought = O.valid_lines(orders).select("productid", "userid", F.lit(0).alias("viewed"), F.lit(1).alias("bought"))
+    per_user = viewed.unionByName(bought).groupBy("productid", "userid").agg(
+        F.max("viewed").alias("viewed"), F.max("bought").alias("bought")
+    )
+    counts = per_user.groupBy("productid").agg(
+        F.sum("viewed").cast("bigint").alias("viewers"),
+        F.sum("bought").cast("bigint").alias("buyers"),
+        F.sum(F.col("viewed") * F.col("bought")).cast("bigint").alias("viewers_who_bought"),
+    )
+    return counts.withColumn("share_of_viewers", ratio("viewers_who_bought", "viewers"))
+
+
+def landing_day(ts: str = "dropped_at"):
+    """Calendar day in UTC of a landing time."""
+    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col(ts).cast("timestamp_ntz")))
+
+
+def daily_category_activity(views: DataFrame, orders: DataFrame, current_map: DataFrame) -> DataFrame:
+    """Per UTC landing day and category: view rows, distinct viewers, units
+    bought and distinct buyers of the category's mapped products."""
+    lookup = category_lookup(current_map)
+    day_views = (
+        views.select(landing_day().alias("day"), F.col("properties.productid").alias("productid"), "userid")
+        .join(lookup, "productid")
+        .groupBy("day", "category_name")
+        .agg(F.count(F.lit(1)).alias("views"), F.count_distinct("userid").alias("viewers"))
+    )
+    items = orders.select(landing_day().alias("day"), "userid", F.explode("lineitems").alias("item"))
+    day_orders = (
+        items.select("day", "userid", F.col("item.productid").alias("productid"),
+                     F.coalesce(F.col("item.quantity"), F.lit(0)).cast("bigint").alias("quantity"))
+        .where(F.col("userid").isNotNull() & F.col("productid").isNotNull())
+        .join(lookup, "productid")
+        .groupBy("day", "category_name")
+        .agg(F.sum("quantity").alias("units"), F.count_distinct("userid").alias("buyers"))
+    )
+    zero = F.lit(0).cast("bigint")
+    stacked = day_views.select("day", "category_name", "views", "viewers", zero.alias("units"), zero.alias("buyers")) \
+        .unionByName(day_orders.select("day", "category_name", zero.alias("views"), zero.alias("viewers"), "units", "buyers"))
+    return stacked.groupBy("day", "category_name").agg(
+        F.sum("views").alias("views"), F.sum("viewers").alias("viewers"),
+        F.sum("units").alias("units"), F.sum("buyers").alias("buyers"),
+    )

@@ -219,3 +219,13 @@ def view_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     from shopstream.operators.quality import view_source_mix as mix
 
     return mix(_views(spark, tables_dir))
+
+
+def viewer_buyer_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: viewers, buyers and users who did both."""
+    return R.viewer_buyer_overlap(_views(spark, tables_dir), _orders(spark, tables_dir))
+
+
+def daily_category_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing day and category: views, viewers, units and buyers."""
+    return R.daily_category_activity(_views(spark, tables_dir), _orders(spark, tables_dir), _map(spark, tables_dir))
