@@ -256,27 +256,38 @@ def landing_day(ts: str = "dropped_at"):
 
 def daily_category_activity(views: DataFrame, orders: DataFrame, current_map: DataFrame) -> DataFrame:
     """Per UTC landing day and category: view rows, distinct viewers, units
-    bought and distinct buyers of the category's mapped products."""
+    bought and distinct buyers of the category's mapped products.
+
+    Views and order lines are first reduced per (day, product, user), so
+    repeat activity is collapsed before the join to the map; the distinct
+    user counts then come from a (day, category, user) step.
+    """
     lookup = category_lookup(current_map)
-    day_views = (
+    zero = F.lit(0).cast("bigint")
+    viewed = (
         views.select(landing_day().alias("day"), F.col("properties.productid").alias("productid"), "userid")
-        .join(lookup, "productid")
-        .groupBy("day", "category_name")
-        .agg(F.count(F.lit(1)).alias("views"), F.count_distinct("userid").alias("viewers"))
+        .groupBy("day", "productid", "userid")
+        .agg(F.count(F.lit(1)).alias("views"))
+        .select("day", "productid", "userid", "views", zero.alias("units"), F.lit(True).alias("is_view"))
     )
     items = orders.select(landing_day().alias("day"), "userid", F.explode("lineitems").alias("item"))
-    day_orders = (
+    bought = (
         items.select("day", "userid", F.col("item.productid").alias("productid"),
                      F.coalesce(F.col("item.quantity"), F.lit(0)).cast("bigint").alias("quantity"))
         .where(F.col("userid").isNotNull() & F.col("productid").isNotNull())
+        .groupBy("day", "productid", "userid")
+        .agg(F.sum("quantity").alias("units"))
+        .select("day", "productid", "userid", zero.alias("views"), "units", F.lit(False).alias("is_view"))
+    )
+    per_user = (
+        viewed.unionByName(bought)
         .join(lookup, "productid")
-        .groupBy("day", "category_name")
-        .agg(F.sum("quantity").alias("units"), F.count_distinct("userid").alias("buyers"))
+        .groupBy("day", "category_name", "userid", "is_view")
+        .agg(F.sum("views").alias("views"), F.sum("units").alias("units"))
     )
-    zero = F.lit(0).cast("bigint")
-    stacked = day_views.select("day", "category_name", "views", "viewers", zero.alias("units"), zero.alias("buyers")) \
-        .unionByName(day_orders.select("day", "category_name", zero.alias("views"), zero.alias("viewers"), "units", "buyers"))
-    return stacked.groupBy("day", "category_name").agg(
-        F.sum("views").alias("views"), F.sum("viewers").alias("viewers"),
-        F.sum("units").alias("units"), F.sum("buyers").alias("buyers"),
+    return per_user.groupBy("day", "category_name").agg(
+        F.sum("views").cast("bigint").alias("views"),
+        F.count(F.when(F.col("is_view"), F.col("userid"))).alias("viewers"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.count(F.when(~F.col("is_view"), F.col("userid"))).alias("buyers"),
     )
