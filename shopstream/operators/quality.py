@@ -43,14 +43,23 @@ def late_drop_files(views: DataFrame, orders: DataFrame, late_after_seconds: int
 
 
 def _copies(df: DataFrame, record_type: str) -> DataFrame:
-    return (
+    """Per message id seen in more than one file: copies, files, first and last landing.
+
+    Rows are first reduced per (message id, file), so the per-message step
+    counts files without a distinct aggregate.
+    """
+    per_file = (
         df.where(F.col("messageid").isNotNull())
-        .groupBy("messageid")
+        .groupBy("messageid", "drop_file")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("dropped_at").alias("first"), F.max("dropped_at").alias("last"))
+    )
+    return (
+        per_file.groupBy("messageid")
         .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct("drop_file").alias("files"),
-            F.min("dropped_at").alias("first_dropped_at"),
-            F.max("dropped_at").alias("last_dropped_at"),
+            F.sum("n").alias("copies"),
+            F.count(F.lit(1)).alias("files"),
+            F.min("first").alias("first_dropped_at"),
+            F.max("last").alias("last_dropped_at"),
         )
         .where(F.col("files") > 1)
         .withColumn("record_type", F.lit(record_type))
