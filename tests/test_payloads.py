@@ -116,3 +116,33 @@ def test_audit_counts_match_rules(spark, data_root, folder):
     want = [(f, k, v[0], v[1], v[2], v[3]) for (f, k), v in counts.items()]
     got = feeds.drop_file_audit(spark, tables).drop("archived_as").collect()
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_baskets_match_python(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    rows = read_table(spark, tables, "order_events").collect()
+    lines = defaultdict(list)
+    merged = defaultdict(lambda: defaultdict(int))
+    for user, productid, quantity in _valid_lines(rows):
+        lines[user].append((productid, quantity))
+        merged[user][productid] += quantity
+    want_lines = [(u, sorted(items, key=lambda e: (e[0].encode("utf-8"), e[1]))) for u, items in lines.items()]
+    want_merged = [(u, sorted(p.items(), key=lambda e: e[0].encode("utf-8"))) for u, p in merged.items()]
+    assert_same_rows(activity.user_baskets(spark, tables).collect(), want_lines)
+    assert_same_rows(activity.merged_baskets(spark, tables).collect(), want_merged)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_topic_streams_equal_batch_decoding(spark, data_root, folder, work_dir):
+    from shopstream.operators import orders as O
+    from shopstream.plans import streams
+    from shopstream.sources import topics as TP
+
+    tables = os.path.join(data_root, folder)
+    records = read_table(spark, tables, "topic_records")
+    pairs = streams.topic_view_pairs(spark, tables, os.path.join(work_dir, "pairs"))
+    assert_same_rows(pairs.collect(),
+                     TP.decode_views(records).select("partition", "offset", "productid", "userid").collect())
+    totals = streams.topic_product_totals(spark, tables, os.path.join(work_dir, "totals"))
+    assert_same_rows(totals.collect(), O.product_totals(TP.decode_orders(records)).collect())
