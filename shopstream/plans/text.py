@@ -35,5 +35,5 @@ def word_count_table(
     target = out_dir or scratch_dir(spark, "word-counts")
     write_tsv(counts.selectExpr("word", "CAST(`count` AS INT) AS `count`"), target)
     declare_tsv_table(spark, table, WORD_COUNT_DDL, target)
-    stored = spark.sql(f"SELECT word, `count` FROM {table}")
+    stored = spark.sql(f"SELECT word, `count` FROM {table} ORDER BY `count`, word")
     return W.words_by_count(stored).select("word", "count", "rank")
