@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopstream.operators import orders as O
+from shopstream.schemas import INGESTED_ORDER, INGESTED_VIEW
 from shopstream.operators import reports as R
 from shopstream.operators import views as V
 from shopstream.sources import drops as D
@@ -28,38 +28,6 @@ from shopstream.streaming.sources import stream_parquet
 
 REPORT_COLUMNS = ["report", "rank", "productid", "category_name", "view_count", "quantity", "conversion_rate"]
 
-INGESTED_VIEW = T.StructType(
-    [
-        T.StructField("drop_file", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("messageid", T.StringType()),
-        T.StructField("event", T.StringType()),
-        T.StructField("userid", T.StringType()),
-        T.StructField("productid", T.StringType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("archived_as", T.StringType()),
-        T.StructField("dropped_at", T.TimestampType()),
-    ]
-)
-
-INGESTED_ORDER = T.StructType(
-    [
-        T.StructField("drop_file", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("messageid", T.StringType()),
-        T.StructField("event", T.StringType()),
-        T.StructField("userid", T.StringType()),
-        T.StructField("lineitems", T.ArrayType(T.StructType([
-            T.StructField("productid", T.StringType()),
-            T.StructField("quantity", T.IntegerType()),
-        ]))),
-        T.StructField("orderid", T.LongType()),
-        T.StructField("archived_as", T.StringType()),
-        T.StructField("dropped_at", T.TimestampType()),
-    ]
-)
-
-
 def three_reports(viewers: DataFrame, totals: DataFrame, current_map: DataFrame, n: int = R.DEFAULT_N):
     """(top_viewed, top_bought, conversion) from per-product viewers and totals."""
     top_viewed = R.top_viewed(viewers, current_map, n)
