@@ -236,3 +236,51 @@ def test_report_flow_with_only_map_files(spark, work_dir):
         handle.write("productid,categoryid\np1,c1\n")
     result = flows.run_report_flow(spark, os.path.join(work_dir, "drops"), os.path.join(work_dir, "work"))
     assert result.count() == 0
+
+
+def test_report_flow_end_to_end_golden(spark, work_dir):
+    import json
+
+    from shopstream.plans import flows
+
+    # Made-up feed: p1, p2 in c1; p3, p4 in c2; p5 in c3; p9 unmapped.
+    root = os.path.join(work_dir, "drops")
+    views = [("u1", "p1"), ("u1", "p1"), ("u2", "p1"), ("u3", "p1"), ("u1", "p2"), ("u2", "p2"),
+             ("u2", "p3"), ("u1", "p9"), ("u3", "p9")]
+    orders = [("u1", [("p1", 2), ("p2", 9)]), ("u2", [("p1", 20), ("p1", 1)]), ("u1", [("p1", 2), ("p3", 100)]),
+              ("u3", [("p5", 4)]), ("u3", [])]
+    files = {
+        "catalog/product-category-map_20260301_000000.csv": "productid,categoryid\np1,c1\np2,c1\np3,c2\np4,c2\np5,c3\n",
+        "inbox/product-views_20260302_000000.json": "".join(
+            json.dumps({"event": "view", "messageid": f"v{i}", "userid": u, "properties": {"productid": p}}) + "\n"
+            for i, (u, p) in enumerate(views)) + "not json\n",
+        "inbox/orders_20260302_000000.json": "".join(
+            json.dumps({"event": "order", "userid": u, "orderid": i,
+                        "lineitems": [{"productid": p, "quantity": q} for p, q in items]}) + "\n"
+            for i, (u, items) in enumerate(orders)) + '{"userid":"u9","lineitems":[{"productid":"p1","quantity":"5"}]}\n',
+    }
+    for index, (name, text) in enumerate(files.items()):
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as handle:
+            handle.write(text)
+        os.utime(path, (1_700_000_000 + index, 1_700_000_000 + index))
+    out = os.path.join(work_dir, "reports")
+    result = flows.run_report_flow(spark, root, os.path.join(work_dir, "work"), out_dir=out)
+    assert_same_rows(result.collect(), [
+        ("top_viewed", 1, "p1", "c1", 3, None, None),
+        ("top_viewed", 2, "p2", "c1", 2, None, None),
+        ("top_viewed", 4, "p3", "c2", 1, None, None),
+        ("top_bought", 1, "p3", "c2", None, 100, None),
+        ("top_bought", 2, "p1", "c1", None, 25, None),
+        ("top_bought", 3, "p2", "c1", None, 9, None),
+        ("top_bought", 4, "p5", "c3", None, 4, None),
+        ("conversion", 1, "p3", None, 1, 100, 100.0),
+        ("conversion", 2, "p1", None, 3, 25, 25 / 3),
+        ("conversion", 3, "p2", None, 2, 9, 4.5),
+    ])
+    for report in ("top_viewed", "top_bought", "conversion"):
+        parts = [f for f in os.listdir(os.path.join(out, report)) if f.startswith("part-")]
+        assert len(parts) == 1
+    quarantined = spark.read.parquet(os.path.join(work_dir, "work", "quarantine", "views")).collect()
+    assert [r.line for r in quarantined] == ["not json"]
