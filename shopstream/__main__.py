@@ -1,7 +1,7 @@
 """Command-line entry point, for ``spark-submit`` or ``python -m shopstream``.
 
     python -m shopstream job top_viewed_report --tables /data/feed --out /out/top_viewed
-    python -m shopstream report-flow --drops /drops --work /work --reports /reports [--continuous]
+    python -m shopstream report-flow --drops /drops --work /work --reports /reports
     python -m shopstream publish --drops /drops --work /work [--archive /archive] [--continuous]
     python -m shopstream list
 """
