@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import orders as O
+from shopstream.operators import quality as QY
 from shopstream.operators import reports as R
 from shopstream.operators import views as V
 from shopstream.sources import category_map as M
@@ -202,23 +203,17 @@ def unmapped_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_drop_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """View and order files that landed more than an hour after their stamp."""
-    from shopstream.operators.quality import late_drop_files as late
-
-    return late(_views(spark, tables_dir), _orders(spark, tables_dir))
+    return QY.late_drop_files(_views(spark, tables_dir), _orders(spark, tables_dir))
 
 
 def resent_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Message ids that arrived in more than one drop file."""
-    from shopstream.operators.quality import resent_events as resent
-
-    return resent(_views(spark, tables_dir), _orders(spark, tables_dir))
+    return QY.resent_events(_views(spark, tables_dir), _orders(spark, tables_dir))
 
 
 def view_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Views and distinct viewers per product and client source."""
-    from shopstream.operators.quality import view_source_mix as mix
-
-    return mix(_views(spark, tables_dir))
+    return QY.view_source_mix(_views(spark, tables_dir))
 
 
 def viewer_buyer_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
