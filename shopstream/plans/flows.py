@@ -73,7 +73,8 @@ def run_report_flow(
     2. Stream the ingested views into view pairs and the ingested orders
        into running product totals, each with its checkpoint.
     3. Compute the three reports over one snapshot of pairs, totals and map,
-       write each as one CSV file, and return them as one table.
+       write each as one CSV file under ``out_dir`` (by default
+       ``<work_dir>/reports``), and return them as one table.
     Running it again after more files land continues every stream from its
     checkpoint.
     """
@@ -108,8 +109,7 @@ def run_report_flow(
     totals = S.latest_rows(changelog, ["productid"]).persist()
     current_map = SF.read_current_map(spark, work_dir).persist()
     reports = three_reports(viewers, totals, current_map, n)
-    if out_dir:
-        write_reports(out_dir, *reports)
+    write_reports(out_dir or f"{work_dir}/reports", *reports)
     return report_table(*reports)
 
 
