@@ -108,9 +108,10 @@ def quarantine(drop_lines: DataFrame) -> DataFrame:
     return bad_lines(classify_lines(drop_lines))
 
 
-def audit(drop_lines: DataFrame) -> DataFrame:
-    """Per view or order file: good, bad and blank line counts and landing time."""
-    counts = classify_lines(drop_lines).groupBy("drop_file", "record_type").agg(
+def audit_classified(classified: DataFrame) -> DataFrame:
+    """Per file of classified lines: good, bad and blank line counts, landing
+    time (the earliest if lines disagree) and archive name."""
+    counts = classified.groupBy("drop_file", "record_type").agg(
         F.min("dropped_at").alias("dropped_at"),
         F.count(F.when(F.col("status") == "good", 1)).alias("good_lines"),
         F.count(F.when(F.col("status") == "bad", 1)).alias("bad_lines"),
@@ -130,6 +131,11 @@ def audit(drop_lines: DataFrame) -> DataFrame:
     )
 
 
+def audit(drop_lines: DataFrame) -> DataFrame:
+    """Per view or order file: good, bad and blank line counts and landing time."""
+    return audit_classified(classify_lines(drop_lines))
+
+
 def drop_file_label(path: Column) -> Column:
     """``<folder>/<file name>``: the last two segments of a file path."""
     return F.regexp_extract(path, r"([^/]+/[^/]+)$", 1)
