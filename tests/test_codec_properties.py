@@ -75,7 +75,7 @@ def _as_tuple(row):
     )
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture,
+@settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture,
                                                                  HealthCheck.too_slow])
 @given(payloads=PAYLOADS)
 def test_codec_matches_python_rules(spark, payloads):

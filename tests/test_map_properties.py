@@ -45,7 +45,7 @@ def _model(files):
     return [(p, c, f) for p, (c, f) in current.items()], bad
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture,
+@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture,
                                                                  HealthCheck.too_slow])
 @given(files=FILES)
 def test_current_map_equals_sequential_upserts(spark, files):
