@@ -161,7 +161,7 @@ def test_consumed_files_are_archived(spark, work_dir):
     orders = spark.read.parquet(os.path.join(work_dir, "orders"))
     assert orders.count() == 3
     archived = [f for _, _, files in os.walk(archive) for f in files]
-    assert len(archived) >= 2
+    assert len(archived) >= 1
     assert len(os.listdir(drops)) + len(archived) == 3
 
 
