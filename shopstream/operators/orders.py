@@ -48,16 +48,18 @@ def basket_lines(baskets: DataFrame) -> DataFrame:
     return baskets.select(F.inline("itemList"))
 
 
-def valid_lines(orders: DataFrame) -> DataFrame:
+def valid_lines(orders: DataFrame, *keep: str) -> DataFrame:
     """(userid, productid, quantity) of lines with a user and a product.
 
     A null quantity counts 0. Quantity keeps its 32-bit type; sums widen.
+    ``keep`` columns of the order are carried onto each of its lines.
     """
-    items = orders.select("userid", F.explode("lineitems").alias("item"))
+    items = orders.select("userid", *keep, F.explode("lineitems").alias("item"))
     return items.select(
         "userid",
         F.col("item.productid").alias("productid"),
         F.coalesce(F.col("item.quantity"), F.lit(0)).alias("quantity"),
+        *keep,
     ).where(F.col("userid").isNotNull() & F.col("productid").isNotNull())
 
 

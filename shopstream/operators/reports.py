@@ -270,13 +270,10 @@ def daily_category_activity(views: DataFrame, orders: DataFrame, current_map: Da
         .agg(F.count(F.lit(1)).alias("views"))
         .select("day", "productid", "userid", "views", zero.alias("units"), F.lit(True).alias("is_view"))
     )
-    items = orders.select(landing_day().alias("day"), "userid", F.explode("lineitems").alias("item"))
     bought = (
-        items.select("day", "userid", F.col("item.productid").alias("productid"),
-                     F.coalesce(F.col("item.quantity"), F.lit(0)).cast("bigint").alias("quantity"))
-        .where(F.col("userid").isNotNull() & F.col("productid").isNotNull())
+        O.valid_lines(orders.withColumn("day", landing_day()), "day")
         .groupBy("day", "productid", "userid")
-        .agg(F.sum("quantity").alias("units"))
+        .agg(F.sum(F.col("quantity").cast("bigint")).alias("units"))
         .select("day", "productid", "userid", zero.alias("views"), "units", F.lit(False).alias("is_view"))
     )
     per_user = (
