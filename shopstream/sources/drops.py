@@ -197,11 +197,36 @@ def read_drop_files(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(raw_lines(spark.read.text(path, lineSep=LINE_SEPARATOR)))
 
 
-def read_views(spark: SparkSession, path: str) -> DataFrame:
-    """Good view records of JSON-lines view files under ``path`` (folder or glob)."""
-    return good_views(classify_lines(read_drop_files(spark, path)))
+PERMISSIVE = "permissive"
+FAILFAST = "failfast"
 
 
-def read_orders(spark: SparkSession, path: str) -> DataFrame:
-    """Good order records of JSON-lines order files under ``path`` (folder or glob)."""
-    return good_orders(classify_lines(read_drop_files(spark, path)))
+def _checked(lines: DataFrame, mode: str) -> DataFrame:
+    """Classified lines; with ``failfast``, the first bad line raises an error."""
+    if mode not in (PERMISSIVE, FAILFAST):
+        raise ValueError(f"unknown mode {mode!r}; use {PERMISSIVE!r} or {FAILFAST!r}")
+    classified = classify_lines(lines)
+    if mode == FAILFAST:
+        first_bad = bad_lines(classified).limit(1).collect()
+        if first_bad:
+            row = first_bad[0]
+            raise ValueError(f"bad {row.record_type} line {row.line_no} in {row.drop_file}: {row.line[:200]!r}")
+    return classified
+
+
+def read_views(spark: SparkSession, path: str, mode: str = PERMISSIVE) -> DataFrame:
+    """Good view records of JSON-lines view files under ``path`` (folder or glob).
+
+    ``permissive`` leaves bad lines out (see ``quarantine``); ``failfast``
+    raises on the first bad line instead.
+    """
+    return good_views(_checked(read_drop_files(spark, path), mode))
+
+
+def read_orders(spark: SparkSession, path: str, mode: str = PERMISSIVE) -> DataFrame:
+    """Good order records of JSON-lines order files under ``path`` (folder or glob).
+
+    ``permissive`` leaves bad lines out (see ``quarantine``); ``failfast``
+    raises on the first bad line instead.
+    """
+    return good_orders(_checked(read_drop_files(spark, path), mode))

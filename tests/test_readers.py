@@ -129,3 +129,16 @@ def test_line_numbers_exact_across_file_splits(spark, work_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert_same_rows(got, expected)
+
+
+def test_failfast_reader_raises_on_a_bad_line(spark, work_dir):
+    import pytest
+
+    # Made-up drop file with one broken line.
+    root = os.path.join(work_dir, "drops")
+    _write(os.path.join(root, "inbox", "orders_20260301_000000.json"),
+           '{"userid":"u1","lineitems":[]}\n{"userid":\n', 1_700_000_000)
+    pattern = os.path.join(root, "*", "orders_*.json")
+    assert D.read_orders(spark, pattern).count() == 1
+    with pytest.raises(ValueError, match="bad order line 2"):
+        D.read_orders(spark, pattern, mode="failfast")
