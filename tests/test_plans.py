@@ -6,7 +6,9 @@ import pytest
 
 from shopstream.plans import activity, feeds, flows, text
 
-FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
+# Python evaluation, cross products, and Expand (rows duplicated before a
+# shuffle, as mixed distinct aggregates plan) have no place in these jobs.
+FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "Expand")
 
 JOBS = [
     activity.top_viewed_report,
@@ -25,6 +27,12 @@ JOBS = [
     feeds.category_map_from_topic,
     flows.topic_report_run,
     text.word_count_whitespace,
+    activity.resent_events,
+    activity.late_drop_files,
+    activity.view_source_mix,
+    activity.viewer_buyer_overlap,
+    activity.daily_category_activity,
+    activity.basket_sizes,
 ]
 
 
@@ -33,7 +41,7 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
-def test_no_python_or_cross_products(spark, small_dir, job):
+def test_no_python_cross_products_or_expand(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))
     for node in FORBIDDEN:
         assert node not in plan, node
