@@ -69,6 +69,12 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<userid:string,properties:struct<productid:string>>" in plan
 
 
-def test_payload_parsed_once(spark, small_dir):
-    plan = _plan(feeds.ingest_view_drops(spark, small_dir))
+@pytest.mark.parametrize(
+    "job",
+    [feeds.ingest_view_drops, feeds.ingest_order_drops, feeds.drop_line_quarantine, feeds.drop_file_audit,
+     feeds.decode_view_records, feeds.decode_order_records, feeds.topic_record_quarantine],
+    ids=lambda j: j.__name__,
+)
+def test_payload_parsed_once(spark, small_dir, job):
+    plan = _plan(job(spark, small_dir))
     assert plan.count("parseJson") == 1
