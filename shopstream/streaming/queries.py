@@ -148,7 +148,7 @@ def _run_changelog(
     out, checkpoint = _folders(work_dir, name)
     schema = (transform(stream) if transform else stream).schema
     run(stream, checkpoint, sink=S.BatchFolderSink(out, transform), output_mode="update")
-    return S.latest_rows(S.read_batches(spark, out, schema), keys)
+    return S.latest_state(spark, out, keys, schema)
 
 
 def run_user_baskets(

@@ -98,3 +98,59 @@ def read_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     keys = [f"key.{f.name}" for f in state.schema["key"].dataType.fields]
     values = [f"value.{f.name}" for f in state.schema["value"].dataType.fields]
     return state.select(*keys, *values)
+
+
+SNAPSHOTS = ".snapshots"
+UPTO = "upto"
+
+
+def _snapshot_root(path: str) -> str:
+    return f"{path.rstrip('/')}{SNAPSHOTS}"
+
+
+def latest_changelog_snapshot(spark: SparkSession, path: str) -> tuple[str, int] | None:
+    """Newest committed compaction of a changelog: (folder, last batch it covers)."""
+    root = _snapshot_root(path)
+    numbers = sorted(
+        (int(c.split("=", 1)[1]) for c in child_names(spark, root) if c.startswith(f"{UPTO}=")), reverse=True
+    )
+    for number in numbers:
+        folder = f"{root}/{UPTO}={number}"
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            return folder, number
+    return None
+
+
+def latest_state(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
+    """Latest row per key of a changelog folder.
+
+    Starts from the newest compaction (see ``compact_changelog``) and reads
+    only the batches written after it, so the cost follows the state plus
+    recent batches rather than the whole history.
+    """
+    log = read_batches(spark, path, schema)
+    snapshot = latest_changelog_snapshot(spark, path)
+    if snapshot is None:
+        return latest_rows(log, keys)
+    folder, upto = snapshot
+    recent = log.where(F.col(BATCH) > upto)
+    base = spark.read.parquet(folder).withColumn(BATCH, F.lit(upto).cast(recent.schema[BATCH].dataType))
+    return latest_rows(base.unionByName(recent), keys)
+
+
+def compact_changelog(spark: SparkSession, path: str, keys: list[str]) -> int | None:
+    """Write the current latest row per key as a compaction of the changelog.
+
+    The compaction lands in ``<path>.snapshots/upto=<last batch>``; nothing
+    is deleted, and readers use the newest compaction plus later batches.
+    Returns the last batch covered, or None when there are no batches yet.
+    """
+    if not path_exists(spark, path):
+        return None
+    last = spark.read.parquet(path).agg(F.max(BATCH)).first()[0]
+    if last is None:
+        return None
+    target = f"{_snapshot_root(path)}/{UPTO}={last}"
+    if not path_exists(spark, f"{target}/_SUCCESS"):
+        latest_state(spark, path, keys).write.mode("overwrite").parquet(target)
+    return last

@@ -284,3 +284,22 @@ def test_report_flow_end_to_end_golden(spark, work_dir):
         assert len(parts) == 1
     quarantined = spark.read.parquet(os.path.join(work_dir, "work", "quarantine", "views")).collect()
     assert [r.line for r in quarantined] == ["not json"]
+
+
+def test_compacted_changelog_reads_only_recent_batches(spark, work_dir):
+    from shopstream.streaming import sinks as S
+
+    source = os.path.join(work_dir, "orders")
+    land_portion(_orders(spark, ORDERS_1), source, 1)
+    Q.run_product_totals(spark, source, work_dir)
+    log = os.path.join(work_dir, "product_totals")
+    covered = S.compact_changelog(spark, log, ["productid"])
+    assert covered is not None
+    land_portion(_orders(spark, ORDERS_2), source, 2)
+    final = Q.run_product_totals(spark, source, work_dir)
+    expected = O.product_totals(_orders(spark, ORDERS_1 + ORDERS_2)).collect()
+    assert_same_rows(final.collect(), expected)
+    import re
+
+    plan = final._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[isnotnull\(batch_id#\d+\), \(batch_id#\d+ > %d\)\]" % covered, plan)
