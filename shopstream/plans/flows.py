@@ -105,8 +105,7 @@ def run_report_flow(
 
     pairs = Q.records_as_pairs(Q.read_sink(spark, f"{work_dir}/view_pairs", pair_records.schema))
     viewers = V.viewers_from_pairs(pairs).persist()
-    changelog = S.read_batches(spark, f"{work_dir}/product_totals", totals_stream.schema)
-    totals = S.latest_rows(changelog, ["productid"]).persist()
+    totals = S.latest_state(spark, f"{work_dir}/product_totals", ["productid"], totals_stream.schema).persist()
     current_map = SF.read_current_map(spark, work_dir).persist()
     reports = three_reports(viewers, totals, current_map, n)
     write_reports(out_dir or f"{work_dir}/reports", *reports)

@@ -47,7 +47,7 @@ def run_topic_product_totals(
     totals = Q.product_totals(orders)
     Q.run(totals, f"{work_dir}/_checkpoints/topic_product_totals",
           sink=S.BatchFolderSink(out, Q.totals_as_records), output_mode="update")
-    latest = S.latest_rows(S.read_batches(spark, out, Q.totals_as_records(totals).schema), ["key"])
+    latest = S.latest_state(spark, out, ["key"], Q.totals_as_records(totals).schema)
     return latest.select(
         F.col("key").cast("string").alias("productid"), F.col("value").cast("string").cast("bigint").alias("quantity")
     )
