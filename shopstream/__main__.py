@@ -3,6 +3,7 @@
     python -m shopstream job top_viewed_report --tables /data/feed --out /out/top_viewed
     python -m shopstream report-flow --drops /drops --work /work --reports /reports
     python -m shopstream publish --drops /drops --work /work [--archive /archive] [--continuous]
+    python -m shopstream compact --log /work/product_totals --keys productid
     python -m shopstream list
 """
 
@@ -14,6 +15,7 @@ import sys
 from shopstream.plans import activity, feeds, flows, streams, text
 from shopstream.session import build_session
 from shopstream.streaming.feeds import publish_drop_files
+from shopstream.streaming.sinks import compact_changelog
 
 MODULES = (activity, feeds, flows, streams, text)
 
@@ -51,6 +53,9 @@ def main(argv: list[str] | None = None) -> int:
     publish.add_argument("--work", required=True)
     publish.add_argument("--archive")
     publish.add_argument("--continuous", action="store_true", help="keep polling every 60 seconds")
+    compact = sub.add_parser("compact", help="compact a changelog folder to its latest row per key")
+    compact.add_argument("--log", required=True, help="changelog folder of batch_id=<n> folders")
+    compact.add_argument("--keys", required=True, help="comma-separated key columns")
     args = parser.parse_args(argv)
 
     jobs = batch_jobs()
@@ -71,6 +76,9 @@ def main(argv: list[str] | None = None) -> int:
             spark, args.drops, args.work, out_dir=args.reports,
             max_files_per_trigger=args.max_files_per_trigger, archive_dir=args.archive,
         ).show(40, truncate=False)
+    elif args.command == "compact":
+        covered = compact_changelog(spark, args.log, [k.strip() for k in args.keys.split(",") if k.strip()])
+        print("nothing to compact" if covered is None else f"compacted through batch {covered}")
     elif args.command == "publish":
         publish_drop_files(spark, args.drops, args.work, archive_dir=args.archive, continuous=args.continuous)
         if args.continuous:

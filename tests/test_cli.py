@@ -31,3 +31,9 @@ def test_job_writes_parquet(small_dir, work_dir):
     table = pq.read_table(out)
     assert table.column_names == ["category_name", "product_count"]
     assert table.num_rows > 0
+
+
+def test_compact_on_an_empty_folder(work_dir):
+    done = _run("compact", "--log", os.path.join(work_dir, "missing"), "--keys", "productid")
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "nothing to compact" in done.stdout
