@@ -31,6 +31,7 @@ from shopstream.sources.tables import read_table
 
 WIDTH = 5
 PERCENT = 75
+#: Bits of the smallest bitmap; a larger set has at least one bit a shingle.
 BITS = 1024
 #: A shingle is frequent if at least this share of documents holds it, and at least LEAST_FREQUENT do.
 FREQUENT_SHARE = 1 / 1000
@@ -42,6 +43,8 @@ TILE_ROWS = 2048
 #: Shingles whose sets one task compares exactly.
 TILE_SHINGLES = 4_000_000
 LEADERS = 64
+#: Size of the filter that drops most texts without candidates before they are shuffled.
+FILTER_BITS = 1 << 24
 CHUNK_HASHES = 4_000_000
 
 
@@ -61,7 +64,40 @@ def _bitmap(shingles: np.ndarray) -> bytes:
     Each shingle that only one of two sets holds flips one bit at most, so the
     bits in which two bitmaps differ never outnumber those shingles.
     """
-    return np.packbits(np.bincount((shingles & np.uint64(BITS - 1)).astype(np.int64), minlength=BITS) & 1).tobytes()
+    bits = BITS
+    while bits < len(shingles):
+        bits *= 2
+    return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+class _Bitmaps:
+    """Bitmaps of many sets, by length.
+
+    The two halves of a bitmap, combined by exclusive or, are the set's bitmap
+    of half the length. Sets of similar size are at most one doubling apart.
+    """
+
+    def __init__(self, bitmaps: list[bytes]):
+        self.length = np.array([len(b) for b in bitmaps], np.int64)
+        self.row = np.zeros((2, len(bitmaps)), np.int64)
+        self.table = {}
+        for length in np.unique(self.length).tolist():
+            own, longer = (np.flatnonzero(self.length == n) for n in (length, 2 * length))
+            table = [np.frombuffer(b"".join(bitmaps[i] for i in rows.tolist()), np.uint64) for rows in (own, longer)]
+            halves = table[1].reshape(-1, 2, length // 8)
+            self.table[length] = np.concatenate([table[0].reshape(-1, length // 8), halves[:, 0] ^ halves[:, 1]])
+            self.row[0, own] = np.arange(len(own))
+            self.row[1, longer] = len(own) + np.arange(len(longer))
+
+    def differing(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Number of bits in which sets ``a`` and ``b`` differ, pair by pair."""
+        shorter = np.minimum(self.length[a], self.length[b])
+        bits = np.zeros(len(a), np.int64)
+        for length in np.unique(shorter).tolist():
+            at = np.flatnonzero(shorter == length)
+            x, y = (self.table[length][self.row[(self.length[i[at]] > length).astype(np.int64), i[at]]] for i in (a, b))
+            bits[at] = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+        return bits
 
 
 def _differences_allowed(total: np.ndarray, bits: np.ndarray, percent: int) -> np.ndarray:
@@ -164,7 +200,7 @@ class _Groups:
                 label[:] = nearer
 
 
-def _tile_edges(key: np.ndarray, ids: np.ndarray, sizes: np.ndarray, bitmaps: np.ndarray, percent: int) -> pa.RecordBatch:
+def _tile_edges(key: np.ndarray, ids: np.ndarray, sizes: np.ndarray, bitmaps: _Bitmaps, percent: int) -> pa.RecordBatch:
     """Candidate groups among sets sorted by key and size, as edges to one member.
 
     Step ``d`` compares every set with the one ``d`` places further under the
@@ -183,8 +219,7 @@ def _tile_edges(key: np.ndarray, ids: np.ndarray, sizes: np.ndarray, bitmaps: np
         open_ = groups.label[item[left]] != groups.label[item[right]]
         a, b = left[open_], right[open_]
         if len(a):
-            bits = np.bitwise_count(bitmaps[a] ^ bitmaps[b]).sum(axis=1, dtype=np.int64)
-            close = _differences_allowed(sizes[a] + sizes[b], bits, percent)
+            close = _differences_allowed(sizes[a] + sizes[b], bitmaps.differing(a, b), percent)
             groups.join(item[a[close]], item[b[close]])
         d += 1
     moved = groups.label != np.arange(len(names))
@@ -204,8 +239,7 @@ def _candidates(profiles: DataFrame, percent: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def edges(table: pa.Table) -> pa.RecordBatch:
             key, ids, sizes = (table.column(c).to_numpy() for c in ("key", "set_id", "n_shingles"))
-            bits = np.frombuffer(b"".join(table.column("bitmap").to_pylist()), np.uint64).reshape(-1, BITS // 64)
-            return _tile_edges(key, ids, sizes, bits, percent)
+            return _tile_edges(key, ids, sizes, _Bitmaps(table.column("bitmap").to_pylist()), percent)
 
         held: list[pa.RecordBatch] = []
         for batch in batches:
@@ -237,7 +271,7 @@ def _exact_edges(table: pa.Table, percent: int) -> pa.Table:
     ids, known = table.column("set_id").to_numpy(), table.column("known").to_numpy()
     place = np.unique(np.stack([table.column("component").to_numpy(), table.column("chunk").to_numpy()]), axis=1, return_inverse=True)[1].ravel()
     sizes = np.array([len(s) for s in sets])
-    bitmaps = np.frombuffer(b"".join(map(_bitmap, sets)), np.uint64).reshape(-1, BITS // 64)
+    bitmaps = _Bitmaps([_bitmap(s) for s in sets])
     groups = _Groups(len(ids))
     order = np.argsort(known, kind="stable")
     same = known[order][1:] == known[order][:-1]
@@ -250,7 +284,7 @@ def _exact_edges(table: pa.Table, percent: int) -> pa.Table:
         others = others[groups.label[others] != groups.label[i]]
         if not len(others):
             continue
-        bits = np.bitwise_count(bitmaps[others] ^ bitmaps[i]).sum(axis=1, dtype=np.int64)
+        bits = bitmaps.differing(np.full(len(others), i), others)
         for j in others[_differences_allowed(sizes[others] + sizes[i], bits, percent)].tolist():
             if groups.label[i] == groups.label[j]:
                 continue
@@ -262,10 +296,25 @@ def _exact_edges(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": ids[moved], "b": ids[groups.label[moved]]})
 
 
+def _likely_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose doc_id ``rows`` lacks.
+
+    The filter has a bit for each hash of a doc_id in ``rows`` and never more
+    than FILTER_BITS / 64 rows, so it may be broadcast. When many documents
+    are candidates it lets more texts through, and the join that follows drops them.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bit = F.expr("shiftleft(1L, cast(_place % 64 as int))")
+    marks = rows.select(place.alias("_place")).groupBy(F.expr("_place div 64").alias("_slot")).agg(F.bit_or(bit).alias("_marks"))
+    docs = docs.withColumn("_place", place).withColumn("_slot", F.expr("_place div 64"))
+    found = docs.join(F.broadcast(marks), "_slot").where(F.col("_marks").bitwiseAND(bit) != 0)
+    return found.drop("_slot", "_place", "_marks")
+
+
 def _compare_texts(docs: DataFrame, rows: DataFrame, tiles: int, percent: int) -> DataFrame:
     """Exact edges among ``rows`` (set_id, component, chunk, known, doc_id), with their texts from ``docs``."""
     rows = rows.withColumn("tile", F.pmod(F.xxhash64("component", "chunk"), F.lit(tiles)))
-    texts = docs.join(rows, "doc_id").select("tile", "component", "chunk", "set_id", "known", "text")
+    texts = _likely_rows(docs, rows).join(rows, "doc_id").select("tile", "component", "chunk", "set_id", "known", "text")
     return texts.groupBy("tile").applyInArrow(lambda table: _exact_edges(table, percent), "a long, b long")
 
 
@@ -314,8 +363,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
 
     Two documents link when their 5-word shingle sets (A-Z lower-cased) have a
-    Jaccard similarity of ``percent`` per cent or more; a component is named
-    by its smallest ``doc_id``. Documents without words link with nothing.
+    Jaccard similarity of ``percent`` (50 to 100) per cent or more; a component
+    is named by its smallest ``doc_id``. Documents without words link with nothing.
     Rows that repeat a ``doc_id`` each get their own size and the same
     component; a row without ``doc_id`` has no component.
     """
