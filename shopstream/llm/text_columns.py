@@ -89,8 +89,11 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         row = to
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """Words of the texts in ``data``; ``lower`` maps A-Z to a-z first."""
+def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, cuts: np.ndarray | None = None) -> Words:
+    """Words of the texts in ``data``; ``lower`` maps A-Z to a-z first.
+
+    A word is also cut before each byte whose place is in ``cuts``.
+    """
     if lower:
         data = _LOWER[data]
     size = len(data)
@@ -98,6 +101,8 @@ def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Wo
     word[1:-1] = ~_SPACE[data]
     edge = np.zeros(size + 1, bool)
     edge[offsets] = True
+    if cuts is not None:
+        edge[cuts] = True
     begins = np.flatnonzero(word[1:-1] & (~word[:-2] | edge[:-1]))
     ends = np.flatnonzero(word[1:-1] & (~word[2:] | edge[1:])) + 1
     sums = np.zeros(size + 1, np.uint64)
