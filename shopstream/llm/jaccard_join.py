@@ -45,7 +45,8 @@ TILE_SHINGLES = 4_000_000
 LEADERS = 64
 #: Size of the filter that drops most texts without candidates before they are shuffled.
 FILTER_BITS = 1 << 24
-CHUNK_HASHES = 4_000_000
+#: Shingles that a task counts at a time.
+CHUNK_HASHES = 1_500_000
 
 
 def _sets(texts: pa.Array) -> Iterator[np.ndarray]:

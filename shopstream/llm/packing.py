@@ -35,7 +35,9 @@ END_ID = 0
 LANE_PIECES = 32768
 FIT_STEPS = 10
 #: Words whose ids a Python worker remembers before it starts anew.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
+#: Words encoded in one call; the tokenizer's own results are large.
+NEW_WORDS = 4096
 
 _PUNCTUATION = np.zeros(256, bool)
 _PUNCTUATION[list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")] = True
@@ -63,7 +65,9 @@ class WordEncoder:
     def _learn(self, words: Words, first: np.ndarray, hashes: list[int]) -> None:
         raw = words.data.tobytes()
         texts = [raw[a:b].decode() for a, b in zip(words.begins[first].tolist(), words.ends[first].tolist())]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found: list[list[int]] = []
+        for at in range(0, len(texts), NEW_WORDS):
+            found += [e.ids for e in self.tokenizer.encode_batch_fast(texts[at : at + NEW_WORDS], add_special_tokens=False)]
         self.known.update(zip(hashes, range(len(self.sizes), len(self.sizes) + len(found))))
         self.sizes = np.append(self.sizes, np.fromiter(map(len, found), np.int64, len(found)))
         self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32))
