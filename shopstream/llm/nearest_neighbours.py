@@ -24,12 +24,15 @@ from shopstream.session import shared_dir
 from shopstream.sources.tables import read_table
 
 #: Distinct vectors that the partition is learned from, at most.
-SAMPLE = 8192
-#: Vectors in a part on average, while there are at most MOST_PARTS.
-PART_ROWS = 2048
-MOST_PARTS = 256
+SAMPLE = 6144
+#: Large tables have a part for every PART_ROWS vectors, within the limits that the sample sets.
+PART_ROWS = 8192
+PARTS = (16, 192)
+LEAST_SAMPLED = 32
 NEIGHBOURS = 10
-SAMPLE_RECALL = 0.97
+#: Share of a sampled vector's true neighbours that the visited parts hold. Among all vectors
+#: the nearest are nearer than in the sample, and more of them are found.
+SAMPLE_RECALL = 0.93
 #: Vectors and queries that one task compares.
 TASK_ROWS = 16384
 STEPS = 300
@@ -53,10 +56,11 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def neighbour_graph(vectors: np.ndarray, count: int) -> np.ndarray:
     """For each vector the ``count`` others with the largest inner product."""
     found = []
-    for at in range(0, len(vectors), 1024):
-        near = vectors[at : at + 1024] @ vectors.T
+    vectors = vectors.astype(np.float32)
+    for at in range(0, len(vectors), 256):
+        near = vectors[at : at + 256] @ vectors.T
         near[np.arange(len(near)), at + np.arange(len(near))] = -np.inf
-        found.append(np.argpartition(-near, count - 1, axis=1)[:, :count])
+        found.append(np.argpartition(-near, count - 1, axis=1)[:, :count].copy())
     return np.concatenate(found)
 
 
@@ -161,7 +165,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     index = vectors.withColumn("place", first).where(F.col("place") <= k + 1)
     index = index.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).checkpoint()
     count = index.count()
-    parts = max(1, min(MOST_PARTS, count // PART_ROWS))
+    parts = max(1, min(max(PARTS[0], count // PART_ROWS), PARTS[1], min(count, SAMPLE) // LEAST_SAMPLED))
     sample = index.select("embedding", F.xxhash64("embedding").alias("h")).orderBy("h").limit(SAMPLE).select("embedding").toArrow()
     router = learn_router(_matrix(sample.column(0)), parts, k) if count else Router(np.zeros((1, 1)), 1)
     shared = vectors.sparkSession.sparkContext.broadcast(router)
