@@ -68,10 +68,15 @@ def is_integer(value: Column, path: str, low: int | None = None, high: int | Non
     return F.concat_ws(":", kind, in_range.cast("string")).isin("VOID", "BIGINT:true")
 
 
+# Closes a wrapped payload. The parser ignores what follows a complete value, so a
+# text that ends the list itself, as in ``{..}] x``, never gets as far as this.
+END_MARK = 7316402985
+
+
 def wrap_payload(text: Column) -> Column:
-    """Parse ``[`` + text + ``]``: the parser then rejects anything after a
-    single value, which it would otherwise ignore."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    """Parse text and an end mark as a list: the parser then rejects anything
+    after a single value, which it would otherwise ignore."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{END_MARK}]")))
 
 
 def object_in(wrapped: Column) -> Column:
@@ -80,7 +85,7 @@ def object_in(wrapped: Column) -> Column:
     Bare numbers, strings, arrays, broken JSON and data after the object give
     null.
     """
-    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    single = F.try_variant_get(wrapped, "$[1]", "bigint").eqNullSafe(F.lit(END_MARK))
     is_obj = F.try_variant_get(wrapped, "$[0]", "map<string,variant>").isNotNull()
     return F.when(single & is_obj, F.try_variant_get(wrapped, "$[0]", "variant"))
 

@@ -19,10 +19,14 @@ def base_name(path: Column) -> Column:
     return F.element_at(F.split(path, "/"), -1)
 
 
+def utc_wall_time(ts: Column) -> Column:
+    """UTC date and time of a timestamp, also in an hour that the session's zone repeats."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr("timestamp_ntz'1970-01-01 00:00:00'"))
+
+
 def utc_stamp(ts: Column, pattern: str = ARCHIVE_STAMP) -> Column:
     """Render a timestamp in UTC whatever the session time zone."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.date_format(wall, pattern)
+    return F.date_format(utc_wall_time(ts), pattern)
 
 
 def archive_name(prefix: str | Column, ts: Column, extension: str) -> Column:

@@ -12,18 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.naming import ratio
+from shopstream.functions.naming import ratio, utc_wall_time
 from shopstream.operators import orders as O
 from shopstream.operators import views as V
 from shopstream.operators.ranking import desc_measure_then_id, top_n, top_n_per_group
 from shopstream.sources.category_map import category_lookup
 
 DEFAULT_N = 10
+#: Longer rankings are joined the way Spark chooses by their size.
+BROADCAST_ROWS = 10_000
 
 
 def _bounded(top: DataFrame, n: int | None) -> DataFrame:
-    """Mark a top-n frame for broadcast only when n bounds its size."""
-    return F.broadcast(top) if n is not None else top
+    """Mark a top-n frame for broadcast only when a small n bounds its size."""
+    return F.broadcast(top) if n is not None and n <= BROADCAST_ROWS else top
 
 
 def label_top(top: DataFrame, current_map: DataFrame, n: int | None = DEFAULT_N) -> DataFrame:
@@ -95,7 +97,7 @@ def product_conversion_report(views: DataFrame, orders: DataFrame, n: int | None
     top = rank_totals(O.product_totals(orders), n)
     if n is None:
         return conversion(top, V.viewers_per_product(views), n)
-    top_ids = F.broadcast(top.select("productid"))
+    top_ids = _bounded(top.select("productid"), n)
     pairs = V.view_pairs(views).join(top_ids, "productid", "left_semi")
     return conversion(top, V.viewers_from_pairs(pairs), n)
 
@@ -251,7 +253,7 @@ def viewer_buyer_overlap(views: DataFrame, orders: DataFrame) -> DataFrame:
 
 def landing_day(ts: str = "dropped_at"):
     """Calendar day in UTC of a landing time."""
-    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col(ts).cast("timestamp_ntz")))
+    return F.to_date(utc_wall_time(F.col(ts)))
 
 
 def daily_category_activity(views: DataFrame, orders: DataFrame, current_map: DataFrame) -> DataFrame:

@@ -48,8 +48,10 @@ def shared_dir(spark: SparkSession) -> str:
     folder is made once per application under the system temporary directory.
     The folder also becomes the session's checkpoint directory if it has none.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         app = spark.sparkContext.applicationId
         if app not in _LOCAL_SHARED:
             _LOCAL_SHARED[app] = tempfile.mkdtemp(prefix="shopstream-")

@@ -175,11 +175,9 @@ def number_lines(raw: DataFrame) -> DataFrame:
     )
     earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_before", F.coalesce(F.sum("_count").over(earlier), F.lit(0)))
-    # One small row per file split (a split is up to spark.sql.files.maxPartitionBytes,
-    # 128 MB by default): about a millionth of the input, and within a
-    # micro-batch at most maxFilesPerTrigger files' splits. Broadcasting it
-    # keeps the lines where they were read instead of shuffling them.
-    numbered = rows.join(F.broadcast(offsets.select("_path", "_split", "_before", "_first")), ["_path", "_split"])
+    # One small row per file split. Spark broadcasts it while it is small, which
+    # keeps the lines where they were read; with very many files it does not.
+    numbered = rows.join(offsets.select("_path", "_split", "_before", "_first"), ["_path", "_split"])
     return numbered.select(
         drop_file_label(F.col("_path")).alias("drop_file"),
         (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("int").alias("line_no"),
