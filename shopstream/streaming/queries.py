@@ -65,6 +65,18 @@ def distinct_viewers(views: DataFrame) -> DataFrame:
     return pairs.groupBy("productid").agg(F.count(F.lit(1)).alias("view_count"))
 
 
+def _refuse_foreign_batches(spark: SparkSession, sink, checkpoint: str) -> None:
+    """Stop a query without history from writing where another one has committed batches.
+
+    Batches are numbered from 0 by each checkpoint, and a sink skips numbers
+    that it finds committed; the new query's rows would be lost.
+    """
+    folder = getattr(sink, "path", None) or getattr(sink, "table_path", None)
+    if folder and not S.path_exists(spark, f"{checkpoint}/metadata"):
+        if any("=" in name for name in S.child_names(spark, folder)):
+            raise ValueError(f"{folder} holds batches of another query; use its checkpoint or a new folder")
+
+
 def run(
     stream: DataFrame,
     checkpoint: str,
@@ -76,6 +88,7 @@ def run(
     interval: str = DEFAULT_INTERVAL,
     name: str | None = None,
     wait: bool = True,
+    options: dict[str, str] | None = None,
 ):
     """Start a streaming query with its own checkpoint.
 
@@ -85,13 +98,15 @@ def run(
     and the running query is returned. ``sink`` is a ``foreachBatch`` function; without it the rows
     go to Spark's file sink at ``path``, which commits each batch exactly once,
     or with ``fmt="kafka"`` to the topic named ``path`` (key and value
-    columns; broker options set on the session or the stream).
+    columns). ``options`` go to the writer, such as ``kafka.bootstrap.servers``.
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(processingTime=interval) if continuous else writer.trigger(availableNow=True)
+    writer = writer.options(**(options or {}))
     if sink is not None:
+        _refuse_foreign_batches(stream.sparkSession, sink, checkpoint)
         writer = writer.foreachBatch(sink)
     elif fmt == "kafka":
         require_kafka(stream.sparkSession)
