@@ -68,24 +68,23 @@ def is_integer(value: Column, path: str, low: int | None = None, high: int | Non
     return F.concat_ws(":", kind, in_range.cast("string")).isin("VOID", "BIGINT:true")
 
 
-# Closes a wrapped payload. The parser ignores what follows a complete value, so a
-# text that ends the list itself, as in ``{..}] x``, never gets as far as this.
-END_MARK = 7316402985
-
-
 def wrap_payload(text: Column) -> Column:
-    """Parse text and an end mark as a list: the parser then rejects anything
-    after a single value, which it would otherwise ignore."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{END_MARK}]")))
+    """Parse text and its own hash as a list.
+
+    The parser ignores what follows a complete value. A text that ends the list
+    itself, as in ``{..}] x``, never gets as far as the hash, and no text can
+    hold its own hash in that place.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
-def object_in(wrapped: Column) -> Column:
+def object_in(wrapped: Column, text: Column) -> Column:
     """The single JSON object of a wrapped payload (see ``wrap_payload``), else null.
 
     Bare numbers, strings, arrays, broken JSON and data after the object give
     null.
     """
-    single = F.try_variant_get(wrapped, "$[1]", "bigint").eqNullSafe(F.lit(END_MARK))
+    single = F.try_variant_get(wrapped, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
     is_obj = F.try_variant_get(wrapped, "$[0]", "map<string,variant>").isNotNull()
     return F.when(single & is_obj, F.try_variant_get(wrapped, "$[0]", "variant"))
 
@@ -95,7 +94,7 @@ def parse_object(text: Column) -> Column:
 
     For whole tables prefer ``with_payload``, which parses each text once.
     """
-    return object_in(wrap_payload(text))
+    return object_in(wrap_payload(text), text)
 
 
 def with_payload(df, text: str, name: str = "payload"):
@@ -106,7 +105,7 @@ def with_payload(df, text: str, name: str = "payload"):
     """
     return (
         df.withColumn("_wrapped", wrap_payload(F.col(text)))
-        .withColumn(name, object_in(F.col("_wrapped")))
+        .withColumn(name, object_in(F.col("_wrapped"), F.col(text)))
         .drop("_wrapped")
     )
 

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.functions import json_codec as J
 from shopstream.operators import orders as O
 from shopstream.schemas import INGESTED_ORDER, INGESTED_VIEW
 from shopstream.operators import reports as R
 from shopstream.operators import views as V
-from shopstream.sources import drops as D
 from shopstream.sources import topics as TP
 from shopstream.sources.reports import write_report_csv
 from shopstream.session import scratch_dir
@@ -78,19 +78,7 @@ def run_report_flow(
     Running it again after more files land continues every stream from its
     checkpoint.
     """
-    archive = (lambda kind: f"{archive_dir}/{kind}") if archive_dir else (lambda kind: None)
-    # The three ingest streams are independent and run side by side; so do
-    # the two streams that read their outputs.
-    Q.finish(
-        SF.ingest_drop_files(spark, f"{drop_root}/{SF.VIEW_FILES}", D.VIEW, work_dir, max_files_per_trigger,
-                             archive("views"), wait=False),
-        SF.ingest_drop_files(spark, f"{drop_root}/{SF.ORDER_FILES}", D.ORDER, work_dir, max_files_per_trigger,
-                             archive("orders"), wait=False),
-        # Several map files in one micro-batch are merged in landing order, so
-        # the upsert needs no one-file-per-batch limit.
-        SF.stream_category_map(spark, f"{drop_root}/{SF.MAP_FILES}", work_dir, map_files_per_trigger,
-                               archive("maps"), wait=False),
-    )
+    SF.store_drop_files(spark, drop_root, work_dir, max_files_per_trigger, archive_dir, map_files_per_trigger)
     # An inbox without files leaves its table folder unwritten; the streams
     # reading the tables need the folders to exist.
     views = stream_parquet(spark, S.ensure_folder(spark, f"{work_dir}/views"), INGESTED_VIEW)
@@ -135,26 +123,16 @@ def topic_report_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return report_table(*reports)
 
 
-ORDER_TABLE_DDL = (
-    "event STRING, messageid STRING, userid STRING, "
-    "lineitems ARRAY<STRUCT<productid: STRING, quantity: INT>>, orderid BIGINT, _corrupt_record STRING"
-)
-
-# JSON reading options of the catalog table: strict quoting, bad lines kept
-# aside in _corrupt_record instead of failing the scan.
-ORDER_TABLE_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-    "allowSingleQuotes": "false",
-    "allowUnquotedFieldNames": "false",
-    "allowNumericLeadingZeros": "false",
-    "allowNonNumericNumbers": "false",
-}
-
-
 def orders_json_table(spark: SparkSession, orders_dir: str, table: str = "orders_json") -> DataFrame:
-    """Declare a SQL table over a folder of order JSON-lines files and select its good records."""
-    declare_table(spark, table, ORDER_TABLE_DDL, "json", orders_dir, ORDER_TABLE_OPTIONS)
-    return spark.sql(
-        f"SELECT messageid, event, userid, lineitems, orderid FROM {table} WHERE _corrupt_record IS NULL"
-    )
+    """Declare a SQL table over a folder of order JSON-lines files and query it.
+
+    ``<table>_lines`` is a catalog table of the raw lines; ``table`` is a view
+    on it with the order columns, holding the good records only. Spark's own
+    JSON source takes numbers for text and text after an object, so the view
+    decodes with the strict codec.
+    """
+    lines = declare_table(spark, f"{table}_lines", "line STRING", "text", orders_dir, {"lineSep": "\n"})
+    parsed = J.with_payload(spark.table(lines), "line")
+    orders = J.select_where(parsed, J.order_is_good(F.col("payload")), *J.decode_order(F.col("payload")))
+    orders.createOrReplaceTempView(table)
+    return spark.sql(f"SELECT messageid, event, userid, lineitems, orderid FROM {table}")

@@ -20,6 +20,7 @@ from shopstream.operators import views as V
 from shopstream.schemas import PARSED_ORDER, PARSED_VIEW
 from shopstream.sources.topics import require_kafka
 from shopstream.streaming import sinks as S
+from shopstream.streaming.archive import ArchiveListener, archive_consumed
 from shopstream.streaming.sources import stream_parquet
 
 DEFAULT_INTERVAL = "60 seconds"
@@ -71,7 +72,7 @@ def _refuse_foreign_batches(spark: SparkSession, sink, checkpoint: str) -> None:
     Batches are numbered from 0 by each checkpoint, and a sink skips numbers
     that it finds committed; the new query's rows would be lost.
     """
-    folder = getattr(sink, "path", None) or getattr(sink, "table_path", None)
+    folder = getattr(sink, "path", None)
     if folder and not S.path_exists(spark, f"{checkpoint}/metadata"):
         if any("=" in name for name in S.child_names(spark, folder)):
             raise ValueError(f"{folder} holds batches of another query; use its checkpoint or a new folder")
@@ -89,6 +90,7 @@ def run(
     name: str | None = None,
     wait: bool = True,
     options: dict[str, str] | None = None,
+    archive_dir: str | None = None,
 ):
     """Start a streaming query with its own checkpoint.
 
@@ -99,6 +101,8 @@ def run(
     go to Spark's file sink at ``path``, which commits each batch exactly once,
     or with ``fmt="kafka"`` to the topic named ``path`` (key and value
     columns). ``options`` go to the writer, such as ``kafka.bootstrap.servers``.
+    With ``archive_dir``, the files of a file stream move there once their batch
+    is committed; after ``wait=False``, call ``archive_consumed`` yourself.
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
@@ -113,10 +117,16 @@ def run(
         writer = writer.format("kafka").option("topic", path)
     else:
         writer = writer.format(fmt).option("path", path)
+    spark = stream.sparkSession
     query = writer.start()
+    if continuous and archive_dir:
+        spark.streams.addListener(ArchiveListener(spark, str(query.id), checkpoint, archive_dir))
     if continuous or not wait:
         return query
-    return finish(query)[0]
+    finish(query)
+    if archive_dir:
+        archive_consumed(spark, checkpoint, archive_dir)
+    return query
 
 
 def finish(*queries):
@@ -142,7 +152,7 @@ def _folders(work_dir: str, name: str) -> tuple[str, str]:
     return f"{root}/{name}", f"{root}/_checkpoints/{name}"
 
 
-def run_view_pairs(spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def run_view_pairs(spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream parsed views into the view-pairs topic folder (records keyed by
     product); returns all pairs published so far."""
     out, checkpoint = _folders(work_dir, "view_pairs")
@@ -167,7 +177,7 @@ def _run_changelog(
 
 
 def run_user_baskets(
-    spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream parsed orders into per-(user, product) units; returns the final state."""
     stream = stream_parquet(spark, source, PARSED_ORDER, max_files_per_trigger)
@@ -175,7 +185,7 @@ def run_user_baskets(
 
 
 def run_product_totals(
-    spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream parsed orders into per-product units; returns the final state.
 
@@ -195,7 +205,7 @@ def totals_as_records(totals: DataFrame) -> DataFrame:
 
 
 def run_publish_totals(
-    spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Publish running product totals as a keyed changelog of decimal text.
 
@@ -207,7 +217,7 @@ def run_publish_totals(
 
 
 def run_distinct_viewers(
-    spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream parsed views into distinct viewers per product; returns the final state."""
     stream = stream_parquet(spark, source, PARSED_VIEW, max_files_per_trigger)

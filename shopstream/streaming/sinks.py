@@ -16,20 +16,21 @@ from pyspark.sql import functions as F
 BATCH = "batch_id"
 
 
-def _fs_path(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop path of ``path`` and the file system that holds it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _fs_path(spark, path)
+    hpath, fs = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
 def ensure_folder(spark: SparkSession, path: str) -> str:
     """Create ``path`` (and parents) if it does not exist; returns it."""
-    hpath, fs = _fs_path(spark, path)
+    hpath, fs = file_system(spark, path)
     if not fs.exists(hpath):
         fs.mkdirs(hpath)
     return path
@@ -37,7 +38,7 @@ def ensure_folder(spark: SparkSession, path: str) -> str:
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
-    hpath, fs = _fs_path(spark, path)
+    hpath, fs = file_system(spark, path)
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]

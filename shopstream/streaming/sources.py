@@ -32,21 +32,16 @@ def stream_drop_files(
     spark: SparkSession,
     path: str,
     max_files_per_trigger: int | None = None,
-    archive_dir: str | None = None,
 ) -> DataFrame:
     """Dropped text files under ``path`` (a folder or glob) as a stream of raw lines.
 
     Rows carry their file and split (see ``sources.drops.raw_lines``); a
     micro-batch always holds whole files, and ``sources.drops.number_lines``
-    numbers them inside the batch. When ``archive_dir`` is given, Spark moves
-    every consumed file there after its batch commits
-    (``cleanSource=archive``); the archive must lie outside the watched path.
+    numbers them inside the batch.
     """
     reader = spark.readStream.format("text").option("lineSep", LINE_SEPARATOR).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if archive_dir:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     return raw_lines(reader.load(path))
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopstream.operators import orders as O
@@ -144,25 +146,94 @@ def test_continuous_ingest_picks_up_new_files(spark, work_dir):
     assert_same_rows(bad, [(2, "not json")])
 
 
-def test_consumed_files_are_archived(spark, work_dir):
+def _drop_orders(drops, days):
+    # Made-up order files that all landed in the same second, and an empty one.
+    os.makedirs(drops, exist_ok=True)
+    for i in days:
+        path = os.path.join(drops, f"orders_2026030{i}_000000.json")
+        with open(path, "w", encoding="utf-8") as handle:
+            handle.write(f'{{"userid":"u{i}","lineitems":[]}}\nnot json\n' if i != 3 else "")
+        os.utime(path, (1_700_000_000, 1_700_000_000))
+
+
+def _files(folder):
+    return sorted(os.path.relpath(os.path.join(top, f), folder) for top, _, files in os.walk(folder)
+                  for f in files if not f.endswith(".crc"))
+
+
+def test_every_consumed_file_is_archived_under_its_landing_time(spark, work_dir):
+    from shopstream.streaming import archive as A
+    from shopstream.streaming import feeds as SF
+
+    drops, archive = os.path.join(work_dir, "drops", "in bo+x"), os.path.join(work_dir, "archive")
+    pattern = os.path.join(work_dir, "drops", "*", "orders_*.json")
+    _drop_orders(drops, (1, 2, 3))
+    SF.ingest_drop_files(spark, pattern, "order", work_dir, max_files_per_trigger=1)
+    assert len(_files(drops)) == 3
+    # The run above stopped before archiving; the next one makes up for it.
+    _drop_orders(drops, (4,))
+    SF.ingest_drop_files(spark, pattern, "order", work_dir, archive_dir=archive)
+    assert _files(drops) == []
+    assert _files(archive) == [f"in bo+x/orders_2026030{i}_000000.json/orders_20231114_221320.json" for i in (1, 2, 3, 4)]
+    assert spark.read.parquet(os.path.join(work_dir, "orders")).count() == 3
+    read_back = A.read_archived(spark, archive).select("drop_file", "archived_as", "line_count").collect()
+    assert_same_rows(read_back, [(f"in bo+x/orders_2026030{i}_000000.json", "orders_20231114_221320.json", 2)
+                                 for i in (1, 2, 4)])
+    assert A.archive_consumed(spark, os.path.join(work_dir, "_checkpoints", "ingest_orders"), archive) == 0
+
+
+def test_running_query_archives_its_last_file(spark, work_dir):
+    from shopstream.streaming import feeds as SF
+
+    drops, archive = os.path.join(work_dir, "drops", "inbox"), os.path.join(work_dir, "archive")
+    _drop_orders(drops, (1,))
+    query = SF.ingest_drop_files(spark, f"{drops}/orders_*.json", "order", work_dir, archive_dir=archive,
+                                 continuous=True, interval="1 second")
+    try:
+        deadline = time.monotonic() + 60
+        while _files(drops) and time.monotonic() < deadline:
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    assert _files(drops) == [] and len(_files(archive)) == 1
+
+
+def test_new_checkpoint_over_stored_orders_is_refused(spark, work_dir):
     from shopstream.streaming import feeds as SF
 
-    # Made-up drop files, one per micro-batch.
     drops = os.path.join(work_dir, "drops", "inbox")
-    archive = os.path.join(work_dir, "archive")
-    os.makedirs(drops)
-    for i in range(3):
-        path = os.path.join(drops, f"orders_2026030{i + 1}_000000.json")
-        with open(path, "w", encoding="utf-8") as handle:
-            handle.write(f'{{"userid":"u{i}","lineitems":[{{"productid":"p1","quantity":{i + 1}}}]}}\n')
-        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
-    SF.ingest_drop_files(spark, os.path.join(drops, "orders_*.json"), "order", work_dir,
-                         max_files_per_trigger=1, archive_dir=archive)
-    orders = spark.read.parquet(os.path.join(work_dir, "orders"))
-    assert orders.count() == 3
-    archived = [f for _, _, files in os.walk(archive) for f in files]
-    assert len(archived) >= 1
-    assert len(os.listdir(drops)) + len(archived) == 3
+    _drop_orders(drops, (1,))
+    sink = SF.IngestSink("order", f"{work_dir}/orders", f"{work_dir}/quarantine")
+    stream = SF.stream_drop_files(spark, drops)
+    Q.run(stream, f"{work_dir}/first", sink=sink)
+    with pytest.raises(ValueError, match="another query"):
+        Q.run(stream, f"{work_dir}/second", sink=sink)
+
+
+def test_orders_table_holds_exactly_the_good_records(spark, work_dir):
+    from shopstream.plans import flows
+
+    # Made-up lines: two good ones, then shapes that a lenient reader would accept.
+    lines = ['{"userid":"u1"}', '{"userid":\r"u2"}', '{"userid":3}', '{"lineitems":[{"productid":4}]}',
+             '{"userid":"u5"} x', '{"userid":"u6"}{"userid":"u6"}', '[{"userid":"u7"}]', '{"userid":"u8"}] x',
+             '{"userid":"u9","userid":"u9"}', '{"lineitems":[{"quantity":"1"}]}', "", "{"]
+    folder = os.path.join(work_dir, "orders")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "orders_1.json"), "w", encoding="utf-8", newline="") as handle:
+        handle.write("\n".join(lines) + "\n")
+    assert_same_rows(flows.orders_json_table(spark, folder, "orders_strict").select("userid").collect(), [("u1",), ("u2",)])
+
+
+def test_published_views_keep_empty_objects(spark):
+    from shopstream.sources import drops as D
+    from shopstream.streaming import feeds as SF
+
+    # Made-up view lines.
+    lines = ['{"userid":"u1","properties":{},"context":{"source":null}}', '{"userid":null,"properties":{"productid":"p","x":1}}']
+    table = spark.createDataFrame([("in/product-views_1.json", i, T0, line) for i, line in enumerate(lines)],
+                                  "drop_file string, line_no int, dropped_at timestamp, line string")
+    values = [bytes(r.value).decode() for r in SF.view_records(D.classify_lines(table)).orderBy("line_no").collect()]
+    assert values == ['{"userid":"u1","properties":{},"context":{}}', '{"properties":{"productid":"p"}}']
 
 
 def test_state_store_equals_changelog(spark, work_dir):
