@@ -43,9 +43,9 @@ def orders_by_user(orders: DataFrame) -> DataFrame:
     return orders.select("userid", "lineitems")
 
 
-def basket_lines(baskets: DataFrame) -> DataFrame:
-    """(productid, quantity) of every basket entry, without the user."""
-    return baskets.select(F.inline("itemList"))
+def basket_lines(baskets: DataFrame, *keep: str) -> DataFrame:
+    """(productid, quantity) of every basket entry; ``keep`` names basket columns to carry along."""
+    return baskets.select(*keep, F.inline("itemList"))
 
 
 def valid_lines(orders: DataFrame, *keep: str) -> DataFrame:

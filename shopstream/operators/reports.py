@@ -141,6 +141,14 @@ def category_conversion_report(views: DataFrame, orders: DataFrame, current_map:
     return sums.select("category_name", "view_count", "order_count", ratio("order_count", "view_count").alias("conversion_rate"))
 
 
+def basket_units_by_category(orders: DataFrame, current_map: DataFrame) -> DataFrame:
+    """Units and distinct buyers of every category of the map, from merged baskets."""
+    entries = O.basket_lines(O.merged_baskets(orders), "userid")
+    return category_lookup(current_map).join(entries, "productid", "left").groupBy("category_name").agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"), F.count_distinct("userid").alias("buyer_count")
+    )
+
+
 def _top_categories(pairs: DataFrame, current_map: DataFrame, n: int) -> DataFrame:
     """Rank categories by distinct users from (productid, userid) pairs.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstream.operators import orders as O
 from shopstream.operators import quality as QY
 from shopstream.operators import reports as R
+from shopstream.operators import restatement as RS
 from shopstream.operators import views as V
 from shopstream.sources import category_map as M
 from shopstream.session import scratch_dir
@@ -224,3 +225,20 @@ def viewer_buyer_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_category_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing day and category: views, viewers, units and buyers."""
     return R.daily_category_activity(_views(spark, tables_dir), _orders(spark, tables_dir), _map(spark, tables_dir))
+
+
+def basket_units_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units and distinct buyers of every category."""
+    return R.basket_units_by_category(_orders(spark, tables_dir), _map(spark, tables_dir))
+
+
+def map_move_impact(spark: SparkSession, tables_dir: str, n: int = R.DEFAULT_N) -> DataFrame:
+    """Per map file, the rows of the top viewed and top bought reports that it changed."""
+    return RS.map_move_impact(
+        _views(spark, tables_dir), _orders(spark, tables_dir), read_table(spark, tables_dir, "map_lines"), n
+    )
+
+
+def restated_category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units per category at the time of sale and category of today."""
+    return RS.restated_category_sales(_orders(spark, tables_dir), read_table(spark, tables_dir, "map_lines"))
