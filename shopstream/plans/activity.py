@@ -10,8 +10,8 @@ from shopstream.operators import reports as R
 from shopstream.operators import restatement as RS
 from shopstream.operators import views as V
 from shopstream.sources import category_map as M
-from shopstream.session import scratch_dir
-from shopstream.sources.reports import read_report_csv, write_report_csv
+from shopstream.session import scratch_dir, shared_dir
+from shopstream.sources.reports import write_report_csv
 from shopstream.sources.tables import read_table
 
 
@@ -115,14 +115,16 @@ def category_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _published(spark: SparkSession, report: DataFrame, out_path: str | None, name: str) -> DataFrame:
-    """Write a report as one headerless CSV file and return what was written.
+    """Write a report as one headerless CSV file and return its rows.
 
-    The report is computed once: the returned frame reads the small file
-    back instead of recomputing the report from the events.
+    The report is computed once and checkpointed. The file is not read back:
+    CSV does not tell an empty id from a null one.
     """
     path = out_path or scratch_dir(spark, name)
-    write_report_csv(report, path)
-    return read_report_csv(spark, path, report.schema)
+    shared_dir(spark)
+    rows = report.checkpoint()
+    write_report_csv(rows, path)
+    return rows
 
 
 def top_viewed_report(

@@ -18,7 +18,7 @@ from shopstream.operators import reports as R
 from shopstream.operators import views as V
 from shopstream.sources import topics as TP
 from shopstream.sources.reports import write_report_csv
-from shopstream.session import scratch_dir
+from shopstream.session import scratch_dir, shared_dir
 from shopstream.sources.tables import read_table
 from shopstream.sources.text import declare_table
 from shopstream.streaming import feeds as SF
@@ -57,6 +57,18 @@ def write_reports(out_dir: str, top_viewed: DataFrame, top_bought: DataFrame, co
                      f"{out_dir}/conversion")
 
 
+def _publish_reports(viewers: DataFrame, totals: DataFrame, current_map: DataFrame, n: int, out_dir: str) -> DataFrame:
+    """Write the three reports and return them as one table, releasing the cached inputs."""
+    shared_dir(viewers.sparkSession)
+    try:
+        reports = three_reports(viewers, totals, current_map, n)
+        write_reports(out_dir, *reports)
+        return report_table(*reports).checkpoint()
+    finally:
+        for cached in (viewers, totals, current_map):
+            cached.unpersist()
+
+
 def run_report_flow(
     spark: SparkSession,
     drop_root: str,
@@ -95,9 +107,7 @@ def run_report_flow(
     viewers = V.viewers_from_pairs(pairs).persist()
     totals = S.latest_state(spark, f"{work_dir}/product_totals", ["productid"], totals_stream.schema).persist()
     current_map = SF.read_current_map(spark, work_dir).persist()
-    reports = three_reports(viewers, totals, current_map, n)
-    write_reports(out_dir or f"{work_dir}/reports", *reports)
-    return report_table(*reports)
+    return _publish_reports(viewers, totals, current_map, n, out_dir or f"{work_dir}/reports")
 
 
 def topic_report_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None, n: int = R.DEFAULT_N) -> DataFrame:
@@ -118,9 +128,7 @@ def topic_report_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
     viewers = V.viewers_per_product(views).persist()
     totals = O.product_totals(orders).persist()
     current_map = TP.category_map_from_topic(records).persist()
-    reports = three_reports(viewers, totals, current_map, n)
-    write_reports(out_dir, *reports)
-    return report_table(*reports)
+    return _publish_reports(viewers, totals, current_map, n, out_dir)
 
 
 def orders_json_table(spark: SparkSession, orders_dir: str, table: str = "orders_json") -> DataFrame:

@@ -19,6 +19,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Sketches are small: a task keeps those of this many groups in memory before
+    # it sorts its rows instead, which costs more than counting exactly.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "20000",
     # State of streaming aggregates can grow with the catalog and users;
     # RocksDB keeps it off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": (

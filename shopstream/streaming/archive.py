@@ -35,7 +35,7 @@ def archive_consumed(spark: SparkSession, checkpoint: str, archive_dir: str) ->
 
     A file lands at ``<archive_dir>/<its folder>/<its old name>/<stamped name>``:
     the old name keeps files apart that landed in the same second. A file that
-    was written anew since it was read stays for the stream to read again.
+    was written anew since it was read stays in the inbox: its content is not stored.
     Returns how many files were moved.
     """
     committed = _last_number(S.child_names(spark, f"{checkpoint}/commits"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from shopstream.operators import attribution, reports, restatement
+from shopstream.plans import feeds
 from shopstream.schemas import PARSED_ORDER, PARSED_VIEW
-from shopstream.sources.category_map import current_category_map
+from shopstream.sources.category_map import category_map_history, current_category_map
 
 from .compare import assert_same_rows
 
@@ -43,6 +44,15 @@ def test_sales_by_category_then_and_now(spark):
                                         ("c3", "c3", 1, 1), (None, None, 1, 4)])
 
 
+def test_history_and_publishing_order_of_map_files(spark):
+    _, lines = _tables(spark)
+    assert_same_rows(category_map_history(lines).collect(), [
+        ("m/1", "p1", day(1), None, "c1"), ("m/1", "p2", day(1), None, "c1"),
+        ("m/2", "p1", day(5), "c1", "c2"), ("m/2", "p3", day(5), None, "c3")])
+    assert_same_rows(feeds.map_records(lines).collect(), [
+        (0, 0, b"p1", b"c1"), (1, 0, b"p2", b"c1"), (2, 1, b"p1", b"c2"), (3, 1, b"p2", b"c1"), (4, 1, b"p3", b"c3")])
+
+
 def test_report_rows_changed_by_a_map_file(spark):
     orders, lines = _tables(spark)
     views = spark.createDataFrame([("v", "1", "u1", ("p3",), None, "in/1", day(1))], PARSED_VIEW)
