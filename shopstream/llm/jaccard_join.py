@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm.components import connected_components
-from shopstream.llm.text_columns import find_words, mix, shingle_sets, text_slices
+from shopstream.llm.text_columns import bound_batches, find_words, mix, shingle_sets, text_slices
 from shopstream.session import shared_dir
 from shopstream.sources.tables import read_table
 
@@ -370,6 +370,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     component; a row without ``doc_id`` has no component.
     """
     shared_dir(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     profiles = _profiles(docs, frequent_shingles(docs, "text"), percent).checkpoint()
     named = profiles.where("set_id is not null and doc_id is not null").groupBy("set_id", "n_shingles")

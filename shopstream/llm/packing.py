@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopstream.llm.text_columns import Words, find_words, text_slices
+from shopstream.llm.text_columns import Words, bound_batches, find_words, text_slices
 from shopstream.session import shared_dir
 from shopstream.sources.tables import read_table
 
@@ -38,6 +38,8 @@ FIT_STEPS = 10
 CACHED_WORDS = 300_000
 #: Words encoded in one call; the tokenizer's own results are large.
 NEW_WORDS = 4096
+#: Text looked up at a time; each look-up handles the whole table of words once.
+ENCODED_BYTES = 1 << 20
 
 _PUNCTUATION = np.zeros(256, bool)
 _PUNCTUATION[list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")] = True
@@ -58,23 +60,34 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known = np.zeros(0, np.uint64)  # hashes of words in order, and the number of each word
+        self.number = np.zeros(0, np.int64)
         self.sizes = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _learn(self, words: Words, first: np.ndarray, hashes: list[int]) -> None:
+    def _unknown(self, hashes: np.ndarray) -> np.ndarray:
+        """Places of the ``hashes`` that are not known."""
+        at = np.searchsorted(self.known, hashes)
+        inside = at < len(self.known)
+        inside[inside] = self.known[at[inside]] == hashes[inside]
+        return np.flatnonzero(~inside)
+
+    def _learn(self, words: Words, first: np.ndarray, hashes: np.ndarray) -> None:
         raw = words.data.tobytes()
         texts = [raw[a:b].decode() for a, b in zip(words.begins[first].tolist(), words.ends[first].tolist())]
         found: list[list[int]] = []
         for at in range(0, len(texts), NEW_WORDS):
             found += [e.ids for e in self.tokenizer.encode_batch_fast(texts[at : at + NEW_WORDS], add_special_tokens=False)]
-        self.known.update(zip(hashes, range(len(self.sizes), len(self.sizes) + len(found))))
+        known = np.append(self.known, hashes)
+        order = np.argsort(known, kind="stable")
+        self.known = known[order]
+        self.number = np.append(self.number, np.arange(len(self.sizes), len(known)))[order]
         self.sizes = np.append(self.sizes, np.fromiter(map(len, found), np.int64, len(found)))
         self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's ids."""
-        for _, _, data, offsets in text_slices(texts):
+        for _, _, data, offsets in text_slices(texts, ENCODED_BYTES):
             special = b"<|" in data.tobytes()  # special tokens keep their case and punctuation
             letter = (data[:-1] | 32) - np.uint8(97) < 26
             cuts = None if special else np.flatnonzero(letter & _PUNCTUATION[data[1:]]) + 1
@@ -82,11 +95,10 @@ class WordEncoder:
             hashes, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
             if len(self.known) > CACHED_WORDS:
                 self._forget()
-            hashes = hashes.tolist()
-            new = [i for i, h in enumerate(hashes) if h not in self.known]
-            if new:
-                self._learn(words, first[new], [hashes[i] for i in new])
-            own = np.fromiter(map(self.known.__getitem__, hashes), np.int64, len(hashes))[place]
+            new = self._unknown(hashes)
+            if len(new):
+                self._learn(words, first[new], hashes[new])
+            own = self.number[np.searchsorted(self.known, hashes)][place]
             sizes = self.sizes[own]
             ends = np.cumsum(sizes)
             starts = np.cumsum(self.sizes) - self.sizes
@@ -108,6 +120,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     empty. Only documents longer than ``capacity`` are cut. The tokenizer's
     definition travels with the job, so executors need no copy of the file.
     """
+    bound_batches(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm.text_columns import Words, find_words, text_slices
+from shopstream.llm.text_columns import Words, bound_batches, find_words, text_slices
 from shopstream.sources.tables import read_table
 
 #: Words fall into this many buckets by hash, so the vectors have a fixed size for any vocabulary.
@@ -175,6 +175,7 @@ def train(docs: DataFrame, labels: DataFrame, allowed: Column) -> Model:
     :data:`TRAINING_ROWS` are used, those with the smallest hash of their id.
     A doc_id with contradicting labels, a null label or a null id teaches nothing.
     """
+    bound_batches(docs.sparkSession)
     vectors = word_vectors(docs, "text")
     known = labels.where("doc_id is not null and quality in (0, 1)").where(allowed)
     known = known.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("most")).where("quality = most")
@@ -197,6 +198,7 @@ def with_quality_score(docs: DataFrame, model: Model, text: str = "text", into:
 
     A null text is scored as an empty one. Equal texts get equal scores.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

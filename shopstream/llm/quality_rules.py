@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm.text_columns import Words, find_words, mix, span_hash, text_slices, windows
+from shopstream.llm.text_columns import Words, bound_batches, find_words, mix, span_hash, text_slices, windows
 from shopstream.sources.tables import read_table
 
 #: Compressed size over size that a text may have: from this many bytes on, at least, at most.
@@ -145,6 +145,7 @@ def with_quality_rules(docs: DataFrame, text: str = "text", into: str = "rules")
     A null text counts as empty, has no words and so fails the base rules.
     Repeated rows get equal verdicts.
     """
+    bound_batches(docs.sparkSession)
 
     @F.arrow_udf(RULES_DDL)
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

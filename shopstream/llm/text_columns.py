@@ -15,8 +15,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-SLICE_BYTES = 1 << 20
+#: Small enough that what is computed for a slice stays in the processor's cache.
+SLICE_BYTES = 1 << 18
+#: Text that Spark hands to a Python worker at a time, unless the session says otherwise.
+BATCH_BYTES = 8 << 20
 
 _rng = np.random.default_rng(20240229)
 _BYTE = _rng.integers(0, 2**64, 256, dtype=np.uint64)
@@ -29,6 +33,17 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Limit batches of text to :data:`BATCH_BYTES`, where the session has no limit of its own.
+
+    Spark's default is eight times as much, which an executor holds several
+    times over for each of its tasks.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(BATCH_BYTES))
+
+
 class Words(NamedTuple):
     """Words of a slice of texts.
 
