@@ -7,17 +7,17 @@
 3. Sets with a common key meet in a tile, sorted by size. Pairs whose sizes
    differ too much, or whose bitmaps differ in more bits than a similar pair
    can, are ruled out; the others form candidate groups.
-4. The texts of candidate groups come together once, and intersections of
-   their sorted shingle arrays decide each link exactly.
+4. The texts of candidate groups come together, and intersections of their
+   sorted shingle arrays decide each link exactly.
 
-Exact copies are one set throughout. Groups too large for one task are cut
-into chunks that meet through visiting documents (see :func:`_links`).
+Exact copies are one set throughout. Keys and candidate groups with too many
+sets for one task are compared block against block (see :func:`_linked`).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +38,10 @@ FREQUENT_SHARE = 1 / 1000
 LEAST_FREQUENT = 100
 #: Chance that keys miss a similar pair; about that of two different shingles having one hash.
 MISS = 1e-9
-#: Sets that one key compares by bitmap. All sets under a more common key become candidates untested.
+#: Sets that one key compares in a single task. The sets under a more common key are dealt over tasks.
 TILE_ROWS = 2048
+#: Bits of the bitmaps that one task compares under a common key.
+TILE_BITS = 1 << 24
 #: Shingles whose sets one task compares exactly.
 TILE_SHINGLES = 4_000_000
 LEADERS = 64
@@ -231,10 +233,9 @@ def _candidates(profiles: DataFrame, percent: int) -> DataFrame:
     """``(node, component)`` of the sets that may be similar to another one."""
     sets = profiles.where("keys is not null").dropDuplicates(["set_id"])
     keys = sets.select("set_id", "n_shingles", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("members"), F.min("set_id").alias("lead")).where("members > 1")
-    members = keys.join(shared, "key")
-    common = members.where(F.col("members") > TILE_ROWS).select(F.col("set_id").alias("a"), F.col("lead").alias("b"))
-    tiled = members.where(F.col("members") <= TILE_ROWS).select("key", "set_id", "n_shingles")
+    shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    common = shared.where(F.col("members") > TILE_ROWS).select("key").checkpoint()
+    tiled = keys.join(shared.where(F.col("members") <= TILE_ROWS), "key").select("key", "set_id", "n_shingles")
     tiled = tiled.join(sets.select("set_id", "bitmap"), "set_id").repartition("key").sortWithinPartitions("key", "n_shingles")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,22 +258,21 @@ def _candidates(profiles: DataFrame, percent: int) -> DataFrame:
             yield edges(pa.Table.from_batches(held))
 
     near = tiled.select("key", "set_id", "n_shingles", "bitmap").mapInArrow(compare, "a long, b long")
-    return connected_components(near.union(common))
+    if not common.isEmpty():
+        crowded = keys.join(common, "key").select("set_id", F.col("key").alias("place"), F.greatest("n_shingles", F.lit(BITS)).alias("weight"))
+        found = _linked(crowded, TILE_BITS, lambda rows: _compare_bitmaps(sets, rows, percent))
+        near = near.union(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
+    return connected_components(near)
 
 
-def _exact_edges(table: pa.Table, percent: int) -> pa.Table:
-    """Links among the texts of each ``(component, chunk)``, as edges to one member.
+def _edges(table: pa.Table, sizes: np.ndarray, bitmaps: _Bitmaps, percent: int, similar: Callable[[int, int], bool] | None = None) -> pa.Table:
+    """Links among the sets of each ``place``, as edges to one member.
 
-    Rows with equal ``known`` are linked already and are not compared again.
-    Where several rows share a doc_id, texts of other sets came along; they go.
+    Pairs that sizes and bitmaps allow are linked if ``similar`` says so, or all
+    of them without it. Rows with equal ``known`` are linked already and are not
+    compared again, nor are rows of one ``side`` other than 0.
     """
-    sets = [s for chunk in table.column("text").chunks for s in _sets(chunk)]
-    own = [i for i, (s, wanted) in enumerate(zip(sets, table.column("set_id").to_pylist())) if len(s) and _set_id(s) == wanted]
-    table, sets = table.drop(["text"]).take(own), [sets[i] for i in own]
-    ids, known = table.column("set_id").to_numpy(), table.column("known").to_numpy()
-    place = np.unique(np.stack([table.column("component").to_numpy(), table.column("chunk").to_numpy()]), axis=1, return_inverse=True)[1].ravel()
-    sizes = np.array([len(s) for s in sets])
-    bitmaps = _Bitmaps([_bitmap(s) for s in sets])
+    ids, known, place, side = (table.column(c).to_numpy() for c in ("set_id", "known", "place", "side"))
     groups = _Groups(len(ids))
     order = np.argsort(known, kind="stable")
     same = known[order][1:] == known[order][:-1]
@@ -283,20 +283,39 @@ def _exact_edges(table: pa.Table, percent: int) -> pa.Table:
         others = order[at + 1 : stops[at]]
         others = others[: np.searchsorted(percent * sizes[others], 100 * sizes[i], side="right")]
         others = others[groups.label[others] != groups.label[i]]
+        if side[i]:
+            others = others[side[others] != side[i]]
         if not len(others):
             continue
         bits = bitmaps.differing(np.full(len(others), i), others)
-        for j in others[_differences_allowed(sizes[others] + sizes[i], bits, percent)].tolist():
-            if groups.label[i] == groups.label[j]:
-                continue
-            small, large = sets[i], sets[j]
-            common = int((large[np.minimum(np.searchsorted(large, small), len(large) - 1)] == small).sum())
-            if 100 * common >= percent * (len(small) + len(large) - common):
+        others = others[_differences_allowed(sizes[others] + sizes[i], bits, percent)]
+        if similar is None:
+            groups.join(np.full(len(others), i), others)
+            continue
+        for j in others.tolist():
+            if groups.label[i] != groups.label[j] and similar(i, j):
                 groups.join(np.array([i]), np.array([j]))
     moved = groups.label != np.arange(len(ids))
     return pa.table({"a": ids[moved], "b": ids[groups.label[moved]]})
 
 
+def _exact_edges(table: pa.Table, percent: int) -> pa.Table:
+    """:func:`_edges` among texts, decided by their shingles.
+
+    Where several rows share a doc_id, texts of other sets came along; they go.
+    """
+    sets = [s for chunk in table.column("text").chunks for s in _sets(chunk)]
+    own = [i for i, (s, wanted) in enumerate(zip(sets, table.column("set_id").to_pylist())) if len(s) and _set_id(s) == wanted]
+    table, sets = table.drop(["text"]).take(own), [sets[i] for i in own]
+
+    def similar(i: int, j: int) -> bool:
+        small, large = sets[i], sets[j]
+        common = int((large[np.minimum(np.searchsorted(large, small), len(large) - 1)] == small).sum())
+        return 100 * common >= percent * (len(small) + len(large) - common)
+
+    return _edges(table, np.array([len(s) for s in sets]), _Bitmaps([_bitmap(s) for s in sets]), percent, similar)
+
+
 def _likely_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """``docs`` without most of those whose doc_id ``rows`` lacks.
 
@@ -312,52 +331,64 @@ def _likely_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
     return found.drop("_slot", "_place", "_marks")
 
 
-def _compare_texts(docs: DataFrame, rows: DataFrame, tiles: int, percent: int) -> DataFrame:
-    """Exact edges among ``rows`` (set_id, component, chunk, known, doc_id), with their texts from ``docs``."""
-    rows = rows.withColumn("tile", F.pmod(F.xxhash64("component", "chunk"), F.lit(tiles)))
-    texts = _likely_rows(docs, rows).join(rows, "doc_id").select("tile", "component", "chunk", "set_id", "known", "text")
+def _compare_texts(docs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Exact edges among ``rows`` of :func:`_linked` that have a doc_id, with their texts from ``docs``."""
+    texts = _likely_rows(docs, rows).join(rows, "doc_id").select("tile", "place", "side", "set_id", "known", "text")
     return texts.groupBy("tile").applyInArrow(lambda table: _exact_edges(table, percent), "a long, b long")
 
 
-def _links(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``(node, component)`` of the sets that are linked, given ``sets`` (set_id, n_shingles, doc_id, component).
+def _compare_bitmaps(sets: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Edges among ``rows`` of :func:`_linked` whose sizes and bitmaps, from ``sets``, allow a link."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        return _edges(table, table.column("n_shingles").to_numpy(), _Bitmaps(table.column("bitmap").to_pylist()), percent)
+
+    rows = rows.join(sets.select("set_id", "n_shingles", "bitmap"), "set_id")
+    return rows.select("tile", "place", "side", "set_id", "known", "n_shingles", "bitmap").groupBy("tile").applyInArrow(compare, "a long, b long")
+
+
+def _linked(sets: DataFrame, limit: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``(node, component)`` of the sets that ``compare`` links, given ``sets`` (set_id, place, weight and more).
 
-    A candidate group of more than :data:`TILE_SHINGLES` shingles is cut into
-    chunks. Its leaders visit every chunk, which joins most of the group; then
-    each set outside the largest part visits every chunk, so that no pair with
-    such a set goes unchecked.
+    ``compare`` returns edges among the rows of each tile that have one place.
+    A place that weighs more than ``limit`` is cut into chunks. Its leaders
+    visit every chunk, which joins most sets that belong together. The sets
+    outside the largest part are then cut into blocks, and each block meets
+    each chunk in a tile of its own. So every pair with such a set is compared,
+    and no tile grows with the place.
     """
-    totals = sets.groupBy("component").agg(F.sum("n_shingles").alias("total"))
-    chunks = totals.select("component", F.ceil(F.col("total") / TILE_SHINGLES).alias("chunks"))
-    sets = sets.join(chunks, "component").withColumn("known", F.col("set_id"))
+    columns = [c for c in sets.columns if c != "weight"] + ["known"]
+    chunks = sets.groupBy("place").agg(F.ceil(F.sum("weight") / limit).alias("chunks"))
+    sets = sets.join(chunks, "place").withColumn("known", F.col("set_id"))
     sets = sets.withColumn("chunk", F.pmod(F.xxhash64("set_id"), F.col("chunks"))).checkpoint()
-    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    tiles = total // TILE_SHINGLES + 1
-    columns = ["set_id", "component", "chunk", "known", "doc_id"]
-    everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk")
+    tiles = (sets.agg(F.sum("weight")).first()[0] or 0) // limit + 1
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
-    def visiting(rows: DataFrame) -> DataFrame:
-        return rows.select("set_id", "component", everywhere, "known", "doc_id")
+    def tiled(rows: DataFrame, side: int) -> DataFrame:
+        own = F.xxhash64("place", "chunk", *(["block"] if side else []))
+        tile = F.when(F.col("chunks") > 1, own).otherwise(F.pmod(F.xxhash64("place"), F.lit(tiles)))
+        return rows.select(*columns, tile.alias("tile"), F.lit(side).alias("side"))
 
     large = sets.where("chunks > 1")
+    rows = tiled(sets, 0)
     split = not large.isEmpty()
-    rows = sets.select(columns)
     if split:
-        rank = F.expr("row_number() over (partition by component order by xxhash64(set_id, 1), set_id)")
-        rows = rows.union(visiting(large.withColumn("rank", rank).where(F.col("rank") <= LEADERS))).distinct()
-    edges = _compare_texts(docs, rows, tiles, percent)
-    found = connected_components(edges)
+        rank = F.expr("row_number() over (partition by place order by xxhash64(set_id, 1), set_id)")
+        leaders = large.withColumn("rank", rank).where(F.col("rank") <= LEADERS)
+        rows = rows.union(tiled(leaders.withColumn("chunk", every("chunks")), 0)).distinct()
+    found = connected_components(compare(rows))
     if not split:
         return found
     large = large.join(found.withColumnRenamed("component", "linked"), F.col("set_id") == F.col("node"), "left")
     large = large.withColumn("known", F.coalesce("linked", "set_id")).drop("linked", "node").checkpoint()
-    parts = large.groupBy("component", "known").count()
-    main = parts.groupBy("component").agg(F.max_by("known", F.struct("count", "known")).alias("main"))
-    rest = large.join(main, "component").where("known <> main")
-    rows = large.select(columns).union(visiting(rest)).distinct()
-    more = _compare_texts(docs, rows, tiles, percent)
-    old = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    return connected_components(more.union(old))
+    parts = large.groupBy("place", "known").count()
+    main = parts.groupBy("place").agg(F.max_by("known", F.struct("count", "known")).alias("main"))
+    rest = large.join(main, "place").where("known <> main")
+    blocks = rest.groupBy("place").agg(F.ceil(F.sum("weight") / limit).alias("blocks")).checkpoint()
+    visitors = rest.join(blocks, "place").withColumn("block", F.pmod(F.xxhash64("set_id", F.lit(2)), F.col("blocks")))
+    hosts = large.join(blocks, "place").withColumn("block", every("blocks"))
+    more = compare(tiled(visitors.withColumn("chunk", every("chunks")), 1).union(tiled(hosts, 2)))
+    return connected_components(more.union(found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -377,7 +408,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     named = named.agg(F.min("doc_id").alias("doc_id"))
     candidates = _candidates(profiles, percent)
     sets = named.join(candidates, F.col("set_id") == F.col("node")).drop("node")
-    linked = _links(docs, sets, percent)
+    sets = sets.select("set_id", "doc_id", F.col("component").alias("place"), F.col("n_shingles").alias("weight"))
+    linked = _linked(sets, TILE_SHINGLES, lambda rows: _compare_texts(docs, rows, percent))
     # Documents meet through their sets, and sets through a doc_id that several rows share.
     sets = named.join(linked, F.col("set_id") == F.col("node"), "left")
     sets = sets.select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))

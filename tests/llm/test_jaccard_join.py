@@ -58,7 +58,7 @@ def test_groups_match_all_pairs(spark):
     assert result(near_duplicate_groups(documents(spark, texts))) == slow_groups(texts)
 
 
-@pytest.mark.parametrize("setting", [{"TILE_ROWS": 3}, {"TILE_SHINGLES": 2000, "LEADERS": 2}, {"LEAST_FREQUENT": 3, "TILE_ROWS": 5, "TILE_SHINGLES": 3000}])
+@pytest.mark.parametrize("setting", [{"TILE_ROWS": 3}, {"TILE_ROWS": 3, "TILE_BITS": 5000, "LEADERS": 1}, {"TILE_SHINGLES": 2000, "LEADERS": 2}, {"LEAST_FREQUENT": 3, "TILE_ROWS": 5, "TILE_SHINGLES": 3000}])
 def test_split_groups_give_the_same_result(spark, monkeypatch, setting):
     for name, value in setting.items():
         monkeypatch.setattr(jaccard_join, name, value)
@@ -66,6 +66,34 @@ def test_split_groups_give_the_same_result(spark, monkeypatch, setting):
     assert result(near_duplicate_groups(documents(spark, texts))) == slow_groups(texts)
 
 
+def test_texts_around_a_common_passage_are_no_candidates(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_ROWS", 3)
+    monkeypatch.setattr(jaccard_join, "TILE_BITS", 8 * jaccard_join.BITS)
+    passage = prose(50, 80)
+    docs = documents(spark, [passage + " " + prose(900 + i, 20 + i % 9) for i in range(60)])
+    profiles = jaccard_join._profiles(docs.select("doc_id", "text"), jaccard_join.frequent_shingles(docs, "text"), 75).checkpoint()
+    keys = profiles.selectExpr("explode(keys) as key").groupBy("key").count()
+    assert keys.where("count > 3").count() > 0
+    assert jaccard_join._candidates(profiles, 75).count() == 0
+
+
+def test_large_places_meet_in_bounded_tiles(spark):
+    seen = []
+
+    def compare(rows):
+        seen.append(rows.select("set_id", "tile", "side").collect())
+        return spark.createDataFrame([], "a long, b long")
+
+    sets = spark.range(400).selectExpr("id as set_id", "7L as place", "1L as weight")
+    assert jaccard_join._linked(sets, 40, compare).count() == 0
+    tiles = {}
+    for row in seen[1]:
+        tiles.setdefault(row.tile, ([], []))[row.side - 1].append(row.set_id)
+    assert max(len(a) + len(b) for a, b in tiles.values()) < 160
+    met = {(a, b) for visitors, hosts in tiles.values() for a in visitors for b in hosts}
+    assert all((a, b) in met or (b, a) in met for a in range(400) for b in range(a))
+
+
 def test_repeated_and_missing_ids(spark):
     a, b, c = prose(1, 80), prose(2, 80), prose(3, 80)
     rows = [(5, a), (7, a), (7, b), (9, b), (None, a), (11, c), (11, c), (12, None)]
