@@ -3,7 +3,7 @@
 A list is a log of dated entries: at some time a key is blocked or released.
 Each entry holds until the next one for its key, which makes the log a table of
 validity intervals. A capture is judged by the interval that holds its fetch
-time, for its page, its host and its site.
+time, for its page or the longest listed domain that its host belongs to.
 """
 
 from __future__ import annotations
@@ -11,16 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: What an entry's key names, from the narrowest to the widest. A narrower entry overrules a wider one.
+#: What an entry's key names. A page is one address; a host or a site is a domain with all domains below it.
 SCOPES = ("page", "host", "site")
 
 
-def url_keys(url: Column) -> dict[str, Column]:
-    """Keys of a URL by scope, in lower case: host and path without query, host, and the host's last two labels."""
+def url_keys(url: Column) -> Column:
+    """Keys of a URL in lower case, from the narrowest to the widest: host and path without query, host, and each parent domain.
+
+    Only the first has a slash. A URL without host has null instead of keys.
+    """
     host = F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     path = F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
     host = F.nullif(host, F.lit(""))
-    return {"page": F.concat(host, F.when(path == "", "/").otherwise(path)), "host": host, "site": F.substring_index(host, ".", -2)}
+    labels = F.size(F.split(host, r"\."))
+    domains = F.transform(F.sequence(labels, F.lit(1), F.lit(-1)), lambda n: F.call_function("substring_index", host, F.lit("."), -n))
+    return F.concat(F.array(F.concat(host, F.when(path == "", "/").otherwise(path))), F.when(host.isNotNull(), domains))
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -38,21 +43,19 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 def judge_captures(captures: DataFrame, entries: DataFrame, url: str = "url", fetched_at: str = "fetched_at") -> DataFrame:
     """``captures`` with ``blocked`` and the ``rule`` scope that decided it (both replaced if present).
 
-    At most one interval of a key holds any time, so each join keeps every
-    capture exactly once, repeated rows too. A host with very many captures is
-    a skewed join key, which Spark splits. A capture without URL or time, or
-    that no entry names, is not blocked and has no rule.
+    An entry for the page decides first, then the longest domain with an entry,
+    and of two for one domain the host's. Every capture stays exactly once,
+    repeated rows too. A domain with very many captures is a skewed join key,
+    which Spark splits. A capture without URL or time, or that no entry names,
+    is not blocked and has no rule.
     """
-    intervals = validity_intervals(entries)
+    page = F.col("key").contains("/")
+    intervals = validity_intervals(entries).where(F.col("scope").isin(*SCOPES) & ((F.col("scope") == "page") == page))
     columns = [c for c in captures.columns if c not in ("blocked", "rule")]
-    judged = captures.select(*columns).withColumn("_at", F.col(fetched_at))
-    for scope, key in url_keys(F.col(url)).items():
-        active = intervals.where(F.col("scope") == scope).select(
-            F.col("key").alias("_key"), F.col("blocked").alias(f"_{scope}"), F.col("since").alias("_since"), F.col("until").alias("_until")
-        )
-        judged = judged.withColumn("_own", key)
-        in_force = (F.col("_own") == F.col("_key")) & (F.col("_since") <= F.col("_at")) & (F.col("_until").isNull() | (F.col("_at") < F.col("_until")))
-        judged = judged.join(active, in_force, "left").drop("_own", "_key", "_since", "_until")
-    verdicts = [F.col(f"_{scope}") for scope in SCOPES]
-    rule = F.coalesce(*(F.when(v.isNotNull(), F.lit(s)) for v, s in zip(verdicts, SCOPES)))
-    return judged.select(*columns, F.coalesce(*verdicts, F.lit(False)).alias("blocked"), rule.alias("rule"))
+    asked = captures.select(F.col(url).alias("_url"), F.col(fetched_at).alias("_at")).dropna().distinct()
+    named = asked.select("_url", "_at", F.explode(url_keys(F.col("_url"))).alias("key"))
+    in_force = (F.col("since") <= F.col("_at")) & (F.col("until").isNull() | (F.col("_at") < F.col("until")))
+    narrowest = F.max(F.struct(page.alias("page"), F.length("key").alias("length"), (F.col("scope") == "host").alias("host"), "scope", "blocked"))
+    judged = named.join(intervals, "key").where(in_force).groupBy("_url", "_at").agg(narrowest.alias("_best"))
+    found = captures.select(*columns).join(judged, (F.col(url) == F.col("_url")) & (F.col(fetched_at) == F.col("_at")), "left")
+    return found.select(*columns, F.coalesce("_best.blocked", F.lit(False)).alias("blocked"), F.col("_best.scope").alias("rule"))

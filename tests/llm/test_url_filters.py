@@ -41,6 +41,19 @@ def test_captures_are_judged_by_the_entries_of_their_time(spark):
     assert sorted(((r.id, r.blocked, r.rule) for r in found), key=str) == expected
 
 
+def test_the_longest_listed_domain_decides(spark):
+    entries = [("host", "win.example.com", True, START), ("site", "free.win.example.com", False, START), ("site", "shop.co.uk", True, START),
+               ("page", "m.free.win.example.com/x", True, START)]
+    expected = {
+        "http://win.example.com/": (True, "host"), "http://m.win.example.com/a": (True, "host"), "http://a.b.free.win.example.com/": (False, "site"),
+        "http://m.free.win.example.com/x": (True, "page"), "http://awin.example.com/": (False, None), "http://example.com/": (False, None),
+        "https://www.shop.co.uk/": (True, "site"), "https://www.other.co.uk/": (False, None),
+    }
+    captures = [(i, url, START, 0) for i, url in enumerate(expected)]
+    found = judge_captures(spark.createDataFrame(captures, CAPTURES), spark.createDataFrame(entries, ENTRIES)).collect()
+    assert {r.url: (r.blocked, r.rule) for r in found} == expected
+
+
 def test_empty_tables(spark):
     captures, entries = spark.createDataFrame([], CAPTURES), spark.createDataFrame([], ENTRIES)
     assert judge_captures(captures, entries).count() == 0
