@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import re
 
-from shopstream.llm.license_scan import STATEMENTS, scan_licenses
+from shopstream.llm.license_scan import STATEMENTS, known_statements, scan_licenses
 from tests.llm.samples import documents, odd_texts, prose
 
 
@@ -32,6 +32,21 @@ def test_edited_statements_need_three_quarters_of_the_shingles(spark):
     assert {r.doc_id for r in scan_licenses(documents(spark, texts)).collect()} == expected
 
 
+def test_usual_wordings_headers_and_full_texts(spark):
+    known = [(name, text) for name, text in known_statements() if len(shingles(text))]
+    known += [("MIT", "Licensed under the MIT License"), ("LGPL-3.0", "It is covered by the GNU Lesser General Public License, version 3."),
+              ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as"
+               " published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.")]
+    texts = [f"{prose(i, 7 * i % 90)}\n{text}\n{prose(i + 1, 50)}" for i, (_, text) in enumerate(known)]
+    found = {}
+    for row in scan_licenses(documents(spark, texts)).collect():
+        found.setdefault(row.doc_id, set()).add(row.license)
+    # A full text may quote the notices of others.
+    wrong = [(name, text[:90], found.get(i)) for i, (name, text) in enumerate(known)
+             if name not in found.get(i, ()) or len(text) < 1000 and found[i] != {name}]
+    assert not wrong
+
+
 def test_empty_tables(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
     assert scan_licenses(documents(spark, ["x"]), {"short": "two words"}).count() == 0
