@@ -2,7 +2,9 @@
 
 Repetitive text compresses far better than prose of its length, and encoded or
 random text far worse. Each document is compressed whole and in fixed chunks,
-and a ratio outside the band for its length rejects it.
+and a ratio outside the band for its length rejects it. Hexadecimal and base64
+text compresses about as well as short or non-Latin prose, so it is told by its
+long words of code characters instead.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ RATIO_BANDS = (
 CHUNK_BYTES = 4096
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
+#: A word of at least this many bytes, all from the alphabets of base64 and hexadecimal text, counts as encoded.
+ENCODED_BYTES = 25
 
 RULES = pa.struct([
     ("n_words", pa.int64()),
@@ -49,6 +53,8 @@ RULES_DDL = (
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
+_CODE = np.zeros(256, bool)
+_CODE[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-")] = True
 
 
 def _per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -95,6 +101,16 @@ def repeated_words(words: Words, width: int = 8) -> np.ndarray:
     return _per_text(np.cumsum(covered[:-1]) > 0, words.first)
 
 
+def mostly_encoded(words: Words) -> np.ndarray:
+    """Per text: whether encoded words hold half of its word bytes or more."""
+    other = np.zeros(len(words.data) + 1, np.int64)
+    np.cumsum(~_CODE[words.data], out=other[1:])
+    size = words.ends - words.begins
+    encoded = (size >= ENCODED_BYTES) & (other[words.ends] == other[words.begins])
+    total = _per_text(size, words.first)
+    return (total > 0) & (2 * _per_text(size * encoded, words.first) >= total)
+
+
 def in_band(size: int, packed: int) -> bool:
     """Whether a text of ``size`` bytes may compress to ``packed`` bytes."""
     low, high = next((low, high) for least, low, high in reversed(RATIO_BANDS) if size >= least)
@@ -133,7 +149,7 @@ def rule_columns(texts: pa.Array) -> pa.StructArray:
         raw = data.tobytes()
         ratio, bad, fine = zip(*(compression(raw[a:b], squeeze) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())))
         columns = [n_words, chars[words.first[1:]] - chars[words.first[:-1]], _per_text(_SYMBOL[data], offsets),
-                   repeated_lines(words), repeats, failed, np.array(ratio), np.array(bad), np.array(fine) & ~failed]
+                   repeated_lines(words), repeats, failed, np.array(ratio), np.array(bad), np.array(fine) & ~failed & ~mostly_encoded(words)]
         parts.append(pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, RULES)], fields=list(RULES)))
     return pa.concat_arrays(parts) if parts else pa.array([], RULES)
 

@@ -4,9 +4,11 @@ import base64
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from shopstream.llm.quality_rules import keep_good_documents, with_quality_rules
+from shopstream.llm.quality_rules import keep_good_documents, mostly_encoded, with_quality_rules
+from shopstream.llm.text_columns import find_words
 from tests.llm.samples import documents, odd_texts, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -45,6 +47,21 @@ def test_compression_bands_reject_repetitive_and_encoded_text(spark):
     assert not rows[2].base_failed
 
 
+def test_base64_and_hex_of_any_length_are_rejected(spark):
+    # The encoded texts are random bytes made up for the test.
+    texts = []
+    for size in (1000, 1500, 2000, 3000, 5000, 10_000, 20_000, 40_000):
+        noise = random.Random(size).randbytes(size)
+        for code in (base64.b64encode(noise).decode()[:size], noise.hex()[:size]):
+            texts += ["\n".join(code[i : i + width] for i in range(0, size, width)) for width in (32, 60, 76)]
+    links = "\n".join(f"https://www.example.com/{w}/{i}.html {w}" for i, w in enumerate(prose(4, 60).split()))
+    texts += [prose(1, 150), prose(2, 3000), prose(3, 200) + " " + texts[0][:300]]
+    kept = [r.kept for r in with_quality_rules(documents(spark, texts)).orderBy("doc_id").select("rules.kept").collect()]
+    assert kept == [False] * (len(texts) - 3) + [True] * 3
+    data = np.frombuffer(links.encode(), np.uint8)
+    assert not mostly_encoded(find_words(data, np.array([0, len(data)]))).any()
+
+
 def test_kept_documents_keep_their_columns(spark):
     docs = documents(spark, [None, prose(1, 100), prose(1, 100)]).withColumn("rules", F.lit(1)).withColumn("kept", F.lit("x"))
     kept = keep_good_documents(docs)
