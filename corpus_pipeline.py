@@ -43,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenize the mix and place every piece in a training sequence."""
-    return packing.pack_documents(docs, packing.default_tokenizer())
+    """Tokenize the mix and place every piece, with its token ids, in a training sequence."""
+    return packing.pack_documents(docs, packing.default_tokenizer(), keep_ids=True)
 
 
 STAGES: list[tuple[str, Stage]] = [
