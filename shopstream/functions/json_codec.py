@@ -191,3 +191,48 @@ def encode_json(*fields: str | Column) -> Column:
 def is_blank(text: Column) -> Column:
     """Text is empty or only white space."""
     return F.regexp_like(text, F.lit(r"^\s*$"))
+
+
+def _number(value: Column, path: str) -> Column:
+    """Integer at ``path``, also if it is written as text of digits; null for anything else."""
+    kind = _json_type(value, path)
+    text = F.try_variant_get(value, path, "string")
+    digits = text.rlike(r"\A-?[0-9]+\z")
+    return F.when(kind == "BIGINT", F.try_variant_get(value, path, "bigint")).when(
+        (kind == "STRING") & digits, text.try_cast("bigint")
+    )
+
+
+def unquoted_order_is_good(value: Column) -> Column:
+    """A parsed object is a good order once numbers written in quotes count as numbers."""
+    items = F.try_variant_get(value, "$.lineitems", "array<variant>")
+
+    def item_is_good(item: Column) -> Column:
+        is_item = F.coalesce(F.schema_of_variant(item), F.lit("VOID")).rlike("^(VOID$|OBJECT<)")
+        known = F.coalesce(_number(item, "$.quantity").between(INT32_MIN, INT32_MAX), F.lit(False))
+        return is_item & is_text(item, "$.productid") & ((_json_type(item, "$.quantity") == "VOID") | known)
+
+    return F.coalesce(
+        value.isNotNull()
+        & is_text(value, "$.event")
+        & is_text(value, "$.messageid")
+        & is_text(value, "$.userid")
+        & is_array(value, "$.lineitems")
+        & F.coalesce(F.forall(items, item_is_good), F.lit(True))
+        & ((_json_type(value, "$.orderid") == "VOID") | _number(value, "$.orderid").isNotNull()),
+        F.lit(False),
+    )
+
+
+def decode_unquoted_order(value: Column) -> list[Column]:
+    """Typed order columns like those of ``decode_order``, with quoted numbers read as numbers."""
+    items = F.transform(
+        F.try_variant_get(value, "$.lineitems", "array<variant>"),
+        lambda item: F.when(
+            F.coalesce(F.schema_of_variant(item), F.lit("VOID")) != "VOID",
+            F.struct(F.variant_get(item, "$.productid", "string").alias("productid"), _number(item, "$.quantity").cast("int").alias("quantity")),
+        ),
+    )
+    changed = {"lineitems": items, "orderid": _number(value, "$.orderid")}
+    names = ("messageid", "event", "userid", "lineitems", "orderid")
+    return [changed.get(name, column).alias(name) for name, column in zip(names, decode_order(value))]

@@ -1,4 +1,4 @@
-"""Streaming jobs over the topics table.
+"""Streaming jobs over the topics table and the timed events.
 
 The ``topic_records`` table is a file-backed topic: the jobs read it as a
 stream from its first record, decode it with the strict codec, and keep their
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shopstream.session import scratch_dir
 from shopstream.sources import topics as TP
 from shopstream.sources.tables import table_glob
+from shopstream.streaming import days as DS
 from shopstream.streaming import queries as Q
 from shopstream.streaming import sinks as S
 from shopstream.streaming.sources import stream_topic
@@ -63,3 +64,13 @@ def topic_product_totals(spark: SparkSession, tables_dir: str, work_dir: str | N
     """Running product totals streamed from the topics table."""
     work = work_dir or scratch_dir(spark, "topic-product-totals")
     return run_topic_product_totals(spark, table_glob(tables_dir, "topic_records"), work)
+
+
+def hourly_product_activity(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Viewers and units per product and hour, streamed from the topics table."""
+    return DS.run_hourly_activity(spark, table_glob(tables_dir, "topic_records"), work_dir or scratch_dir(spark, "hourly-activity"))
+
+
+def abandoned_views(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Views without a purchase within a day, streamed from the timed events."""
+    return DS.run_abandoned_views(spark, table_glob(tables_dir, "timed_events"), work_dir or scratch_dir(spark, "abandoned-views"))
