@@ -9,7 +9,7 @@ size, which the next round looks its n-grams up in.
 Fingerprints and bitmap can only let too much through. So the last round points
 at one occurrence of each fingerprint in a stretch of text, compares the others
 with it byte by byte, and adds up the phrases themselves. Only phrases that may
-be frequent are ever written out.
+be frequent are ever written out: of the longest, those made of two frequent ones.
 """
 
 from __future__ import annotations
@@ -34,7 +34,8 @@ LEAST = 30
 #: A phrase goes if a longer one has this percentage of its occurrences.
 COVERED = 80
 TOP = 2000
-#: Size of a bitmap of frequent fingerprints, as a power of two. More bits let fewer others through.
+#: Bits of a fingerprint that are shuffled, and that find its place in a bitmap. More bits let fewer others through.
+MARK_BITS = 40
 BITS = 25
 #: Text in which equal n-grams are counted together before they leave a task.
 COUNTED_BYTES = 1 << 20
@@ -109,7 +110,7 @@ def ngrams(stretch: Stretch, keys: np.ndarray, frequent: list[np.ndarray], width
 
 def _bitmap(counts: DataFrame) -> np.ndarray:
     """Bitmap of the fingerprints in ``counts``: at most 2**BITS / 64 rows, whatever the number of phrases."""
-    place = F.shiftrightunsigned("mark", 64 - BITS)
+    place = F.shiftright("mark", MARK_BITS - BITS)
     bits = counts.groupBy(F.shiftright(place, 6).alias("at")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))).alias("bits")
     ).toArrow()
@@ -127,7 +128,8 @@ def frequent_marks(docs: DataFrame, frequent: list[np.ndarray], width: int, leas
             languages, names = _languages(batch.column(0))
             keys = np.array([_language_key(name) for name in names], np.uint64)
             for stretch in stretches(batch.column(1), languages):
-                marks, times = np.unique(ngrams(stretch, keys, shared.value, width)[1], return_counts=True)
+                marks = ngrams(stretch, keys, shared.value, width)[1] >> np.uint64(64 - MARK_BITS)
+                marks, times = np.unique(marks, return_counts=True)
                 yield pa.record_batch({"mark": marks.view(np.int64), "times": times})
 
     counts = docs.mapInArrow(count, "mark long, times long").groupBy("mark").agg(F.sum("times").alias("times"))
@@ -161,8 +163,10 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -
     bound_batches(docs.sparkSession)
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     frequent: list[np.ndarray] = []
-    for width in range(1, longest + 1):
+    for width in range(1, longest):
         frequent.append(frequent_marks(docs, frequent, width, least))
+        # Spark removes the shuffle files of a finished round when the driver collects its garbage.
+        docs.sparkSession.sparkContext._jvm.System.gc()
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def materialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
