@@ -186,23 +186,24 @@ def train(docs: DataFrame, labels: DataFrame, allowed: Column, prior: float | No
         by_hash.limit(MIXTURE_ROWS).select("doc_id", F.lit(False).alias("confirmed"))
     )
     # Bounded and read several times, unlike the documents.
-    sample = docs.join(F.broadcast(chosen), "doc_id").select("confirmed", "text").checkpoint()
+    sample = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "confirmed", "text").checkpoint()
     confirmed, mixture = sample.where("confirmed"), sample.where("not confirmed")
     stems = telling_stems(confirmed, mixture, (confirmed.count(), mixture.count()))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = StemIndex(stems)
         for batch in batches:
-            for row, to, owners, hashes in text_stems(batch.column(1)):
+            for row, to, owners, hashes in text_stems(batch.column(2)):
                 found, places, strength = index.find(owners, hashes)
                 bounds = pa.array(np.searchsorted(found, np.arange(to - row + 1)), pa.int32())
-                yield pa.record_batch({"confirmed": batch.column(0).slice(row, to - row),
+                yield pa.record_batch({"doc_id": batch.column(0).slice(row, to - row),
+                                       "confirmed": batch.column(1).slice(row, to - row),
                                        "stems": pa.ListArray.from_arrays(bounds, pa.array(places, pa.int64())),
                                        "strength": pa.ListArray.from_arrays(bounds, pa.array(strength, pa.float64()))})
 
     # Sorted, so that the sums and thus the weights do not depend on how rows were dealt to tasks.
-    described = sample.mapInArrow(describe, "confirmed boolean, stems array<long>, strength array<double>")
-    table = described.orderBy("confirmed", "stems", "strength").toArrow().combine_chunks()
+    described = sample.mapInArrow(describe, "doc_id long, confirmed boolean, stems array<long>, strength array<double>")
+    table = described.toArrow().sort_by([("doc_id", "ascending"), ("confirmed", "ascending")]).combine_chunks()
     marks = table.column("confirmed").to_numpy().astype(bool)
     if not marks.any():
         return Model(stems[:0], np.zeros(0), float(np.log(prior / (1 - prior))))
