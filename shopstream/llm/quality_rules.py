@@ -2,9 +2,9 @@
 
 Repetitive text compresses far better than prose of its length, and encoded or
 random text far worse. Each document is compressed whole and in fixed chunks,
-and a ratio outside the band for its length rejects it. Hexadecimal and base64
-text compresses about as well as short or non-Latin prose, so it is told by its
-long words of code characters instead.
+and a ratio outside the band for its length rejects it. That covers base64 text.
+Hexadecimal text compresses as well as short or non-Latin prose and stays inside
+the bands; the column ``encoded`` tells it by its long words of code characters.
 """
 
 from __future__ import annotations
@@ -21,13 +21,15 @@ from shopstream.llm.text_columns import Words, bound_batches, find_words, mix, s
 from shopstream.sources.tables import read_table
 
 #: Compressed size over size that a text may have: from this many bytes on, at least, at most.
-#: Short texts carry the compressor's fixed cost, so their bands are wide.
+#: Short texts carry the compressor's fixed cost, so their bands are wide. From 400 bytes
+#: on, the upper limits lie between prose and base64 text, which has 0.77 or more.
 RATIO_BANDS = (
     (0, 0.0, 9.0),
-    (200, 0.30, 0.95),
-    (800, 0.25, 0.80),
-    (3200, 0.20, 0.75),
-    (12800, 0.15, 0.75),
+    (200, 0.30, 0.92),
+    (400, 0.30, 0.80),
+    (800, 0.25, 0.74),
+    (3200, 0.20, 0.70),
+    (12800, 0.15, 0.65),
 )
 CHUNK_BYTES = 4096
 MIN_WORDS = 20
@@ -45,10 +47,11 @@ RULES = pa.struct([
     ("ratio", pa.float64()),
     ("bad_chunk_share", pa.float64()),
     ("kept", pa.bool_()),
+    ("encoded", pa.bool_()),
 ])
 RULES_DDL = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
-    " base_failed boolean, ratio double, bad_chunk_share double, kept boolean"
+    " base_failed boolean, ratio double, bad_chunk_share double, kept boolean, encoded boolean"
 )
 
 _SYMBOL = np.zeros(256, bool)
@@ -149,7 +152,7 @@ def rule_columns(texts: pa.Array) -> pa.StructArray:
         raw = data.tobytes()
         ratio, bad, fine = zip(*(compression(raw[a:b], squeeze) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())))
         columns = [n_words, chars[words.first[1:]] - chars[words.first[:-1]], _per_text(_SYMBOL[data], offsets),
-                   repeated_lines(words), repeats, failed, np.array(ratio), np.array(bad), np.array(fine) & ~failed & ~mostly_encoded(words)]
+                   repeated_lines(words), repeats, failed, np.array(ratio), np.array(bad), np.array(fine) & ~failed, mostly_encoded(words)]
         parts.append(pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, RULES)], fields=list(RULES)))
     return pa.concat_arrays(parts) if parts else pa.array([], RULES)
 
