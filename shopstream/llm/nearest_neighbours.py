@@ -133,11 +133,14 @@ def _best(queries: pa.Table, vectors: pa.Table, wanted: int) -> pa.Table:
     out = {"query": [], "vec_id": [], "score": []}
     if queries.num_rows and vectors.num_rows:
         base, asked = _matrix(vectors.column("embedding")), _matrix(queries.column("embedding"))
+        longest = np.linalg.norm(base, axis=1).max()
         ids, names = vectors.column("ids").to_pylist(), queries.column("query").to_pylist()
         for at in range(0, len(asked), 256):
             near = asked[at : at + 256] @ base.T
-            keep = np.argpartition(-near, wanted - 1, axis=1)[:, :wanted] if wanted < len(base) else np.tile(np.arange(len(base)), (len(near), 1))
-            for i, rows in enumerate(keep):
+            # All that may tie with the last wanted one stay; the exact scores and the ids decide.
+            last = np.partition(near, len(base) - wanted, axis=1)[:, len(base) - wanted] if wanted < len(base) else near.min(axis=1)
+            slack = 1e-10 * (1 + np.linalg.norm(asked[at : at + 256], axis=1) * longest)
+            for i, rows in enumerate(map(np.flatnonzero, near >= (last - slack)[:, None])):
                 scores = (base[rows] * asked[at + i]).sum(axis=1).tolist()
                 pairs = sorted((-s, v) for s, row in zip(scores, rows.tolist()) for v in ids[row])[:wanted]
                 out["query"] += [names[at + i]] * len(pairs)
@@ -151,7 +154,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
 
     Both tables have ``vec_id`` and ``embedding``; a query is not its own
     neighbour, whichever rows carry its id. Vectors that are null, zero or not
-    finite throughout take no part, nor do rows without vec_id. Equal vectors
+    finite throughout take no part, nor do rows without vec_id or vectors that
+    have another length than most. Equal vectors
     are one in the index and stand for their ``k + 1`` smallest ids, which is
     all that a result can hold. Repeated rows count once.
     """
@@ -164,7 +168,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     first = F.expr("row_number() over (partition by embedding order by vec_id)")
     index = vectors.withColumn("place", first).where(F.col("place") <= k + 1)
     index = index.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).checkpoint()
-    count = index.count()
+    lengths = index.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
+    length, count = lengths or (0, 0)
+    index, queries = (t.where(F.size("embedding") == length) for t in (index, queries))
     parts = max(1, min(max(PARTS[0], count // PART_ROWS), PARTS[1], min(count, SAMPLE) // LEAST_SAMPLED))
     sample = index.select("embedding", F.xxhash64("embedding").alias("h")).orderBy("h").limit(SAMPLE).select("embedding").toArrow()
     router = learn_router(_matrix(sample.column(0)), parts, k) if count else Router(np.zeros((1, 1)), 1)
