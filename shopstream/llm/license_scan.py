@@ -104,8 +104,12 @@ def _holds(column: str, shingles: set[int]) -> Column:
 
 
 def _shingles(text: Column) -> Column:
-    """Hashes of the runs of WIDTH words in lower case; words are runs of a-z and 0-9."""
-    words = F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: w != "")
+    """Hashes of the runs of WIDTH words in lower case; words are runs of a-z and 0-9.
+
+    The name of an SPDX tag counts as four words, so that with the shortest license it has WIDTH.
+    """
+    text = F.replace(F.lower(text), F.lit("spdx-license-identifier"), F.lit("spdx license identifier names"))
+    words = F.filter(F.split(text, "[^a-z0-9]+"), lambda w: w != "")
     runs = F.when(F.size(words) >= WIDTH, F.sequence(F.lit(1), F.size(words) - WIDTH + 1)).otherwise(F.array().cast("array<int>"))
     # Words are bound once, not found again for every run.
     bound = F.transform(F.array(F.struct(words.alias("w"), runs.alias("r"))), lambda x: F.transform(

@@ -7,7 +7,7 @@ from tests.llm.samples import documents, odd_texts, prose
 
 
 def shingles(text: str) -> list:
-    words = re.findall("[a-z0-9]+", text.lower())
+    words = re.findall("[a-z0-9]+", text.lower().replace("spdx-license-identifier", "spdx license identifier names"))
     return [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
 
 
@@ -34,6 +34,7 @@ def test_edited_statements_need_three_quarters_of_the_shingles(spark):
 
 def test_usual_wordings_headers_and_full_texts(spark):
     known = [(name, text) for name, text in known_statements() if len(shingles(text))]
+    assert {("MIT", "SPDX-License-Identifier: MIT"), ("ISC", "SPDX-License-Identifier: ISC")} <= set(known)
     known += [("MIT", "Licensed under the MIT License"), ("LGPL-3.0", "It is covered by the GNU Lesser General Public License, version 3."),
               ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as"
                " published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.")]
