@@ -54,6 +54,14 @@ def test_the_longest_listed_domain_decides(spark):
     assert {r.url: (r.blocked, r.rule) for r in found} == expected
 
 
+def test_hosts_and_entries_are_read_alike(spark):
+    entries = [("host", "Upper.com", True, START), ("site", "bad.com.", True, START), ("page", "Page.com./X", True, START)]
+    expected = {"http://upper.com/": True, "http://bad.com./x": True, "http://BAD.com": True, "http://page.com/X": True, "http://page.com/x": False}
+    captures = spark.createDataFrame([(url, START, "a", "b") for url in expected], "url string, fetched_at timestamp, _url string, `_at` string")
+    found = judge_captures(captures, spark.createDataFrame(entries, ENTRIES)).collect()
+    assert {r.url: r.blocked for r in found} == expected and {(r._url, r._at) for r in found} == {("a", "b")}
+
+
 def test_empty_tables(spark):
     captures, entries = spark.createDataFrame([], CAPTURES), spark.createDataFrame([], ENTRIES)
     assert judge_captures(captures, entries).count() == 0
