@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
 
+# Quotes hold a value only right after "=".
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?", re.S
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*)>?", re.S
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements whose content is never shown as text.
@@ -57,6 +59,7 @@ def parse(page: str) -> Page:
     """The page's blocks and their own text. Broken markup never fails; open elements end where their parent does."""
     out = Page([-1], ["html"], [""], [0], [0], [])
     stack: list[tuple[str, int]] = [("html", 0)]
+    open_tags: Counter[str] = Counter()
     run: list[str] = []
     in_link = False
     at = 0
@@ -89,20 +92,23 @@ def parse(page: str) -> Page:
         elif tag in BLOCKS:
             flush()
             in_link = False
-            open_tags = [t for t, _ in stack]
             if found["end"]:
-                if tag in open_tags[1:]:
-                    del stack[len(open_tags) - 1 - open_tags[::-1].index(tag) :]
+                ended = not open_tags[tag]
+                while not ended:
+                    last, _ = stack.pop()
+                    open_tags[last] -= 1
+                    ended = last == tag
                 continue
             if tag in ("html", "body"):
                 continue
-            if open_tags[-1] == "p" or open_tags[-1] in CLOSED_BY_NEXT.get(tag, ()):
-                stack.pop()
+            if stack[-1][0] == "p" or stack[-1][0] in CLOSED_BY_NEXT.get(tag, ()):
+                open_tags[stack.pop()[0]] -= 1
             parent = stack[-1][1]
             out.children[parent] += 1
             for column, value in zip(out[:5], (parent, tag, found["attrs"], 0, 0)):
                 column.append(value)
             stack.append((tag, len(out.parent) - 1))
+            open_tags[tag] += 1
         elif tag == "head" and not found["end"]:
             end = re.compile(r"</head\s*>|<body", re.I).search(page, at)
             at = end.start() if end else at

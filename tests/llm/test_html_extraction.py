@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from shopstream.llm.html_extraction import MARK, compose_page, main_texts, page_texts, train_trees, with_main_text
 from shopstream.llm.html_nodes import parse
@@ -45,6 +46,21 @@ def test_given_pages_give_their_articles(spark, small_dir):
         assert found[page.page_id].text == " ".join(t for _, t in parsed.texts)
 
 
+def test_stray_quotes_keep_text():
+    page = PAGE.replace("<p>Second", "<p don't>It's the second one. Second").replace('<a href="#">', """<a href = "#>" title='"' it's>""")
+    text = main_texts([page], train_trees())[0]
+    assert "break. It's the second one. Second paragraph, not closed, with a link in the middle" in text
+
+
+def test_deeply_nested_pages():
+    """Time grows with the number of blocks, not with its square."""
+    started = time.process_time()
+    parsed = parse("<div>" * 100_000 + "deep" + "</div>" * 99_999 + "<p>after")
+    assert [(text, parsed.parent[block]) for block, text in parsed.texts] == [("deep", 99_999), ("after", 1)]
+    assert len(main_texts(["<div>" * 100_000 + "deep"], train_trees())) == 1
+    assert time.process_time() - started < 60
+
+
 def test_odd_pages(spark):
     odd = [None, "", "<", "plain words", "<p>", "<div " * 50, "<a href='x>never closed", "<p>" + "long " * 50000, "<!-- open", "</p></div>x"]
     rows = with_main_text(spark.createDataFrame([(i, h, 1) for i, h in enumerate(odd)], "page_id int, html string, text int")).collect()
