@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopstream.llm.text_columns import Words, bound_batches, find_words, text_slices
+from shopstream.llm.text_columns import Words, bound_batches, find_words, release_memory, text_slices
 from shopstream.session import shared_dir
 from shopstream.sources.tables import read_table
 
@@ -33,6 +33,8 @@ CAPACITY = 2048
 END_ID = 0
 #: Pieces that one task packs together. Each lane leaves about one sequence partly filled.
 LANE_PIECES = 32768
+#: The same where pieces carry their ids, which a task holds for a whole lane.
+LANE_PIECES_WITH_IDS = 8192
 FIT_STEPS = 10
 #: Words whose ids a Python worker remembers before it starts anew.
 CACHED_WORDS = 300_000
@@ -137,6 +139,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
             names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names[: 5 + keep_ids])
+            del rows, batch
+            release_memory()
 
     schema = PIECES + (", ids array<int>" if keep_ids else "")
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, schema)
@@ -230,10 +234,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     shared_dir(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset").checkpoint()
-    lanes = -(-pieces.count() // LANE_PIECES) or 1
+    most = min(LANE_PIECES, LANE_PIECES_WITH_IDS) if "ids" in pieces.columns else LANE_PIECES
+    lanes = -(-pieces.count() // most) or 1
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
 
     def pack(table: pa.Table) -> pa.Table:
+        release_memory()
         sequence, offset = pack_lengths(table.column("length").to_numpy(), capacity)
         first = table.column("_lane")[0].as_py() << 40
         return table.drop(["_lane"]).append_column("sequence_id", pa.array(sequence + first)).append_column("offset", pa.array(offset))

@@ -9,6 +9,7 @@ equal bytes have equal hashes, and other words differ but for the chance of a
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -44,6 +45,18 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(setting, str(BATCH_BYTES))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    A Python worker lives on for other tasks, and allocators keep the most that
+    it ever used.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
+
+
 class Words(NamedTuple):
     """Words of a slice of texts.
 
