@@ -10,6 +10,7 @@ is added to each total exactly once, whatever the micro-batch split.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,16 +67,28 @@ def distinct_viewers(views: DataFrame) -> DataFrame:
     return pairs.groupBy("productid").agg(F.count(F.lit(1)).alias("view_count"))
 
 
-def _refuse_foreign_batches(spark: SparkSession, sink, checkpoint: str) -> None:
-    """Stop a query without history from writing where another one has committed batches.
+WRITER = "_writer"
+
+
+def _refuse_foreign_batches(spark: SparkSession, folder: str | None, checkpoint: str) -> None:
+    """Stop a query from writing where another one has committed batches.
 
     Batches are numbered from 0 by each checkpoint, and a sink skips numbers
-    that it finds committed; the new query's rows would be lost.
+    that it finds committed; the new query's rows would be lost. So the output
+    folder and the checkpoint that writes to it share a mark, made on the first
+    run. A checkpoint with another mark or without history is refused.
     """
-    folder = getattr(sink, "path", None)
-    if folder and not S.path_exists(spark, f"{checkpoint}/metadata"):
-        if any("=" in name for name in S.child_names(spark, folder)):
-            raise ValueError(f"{folder} holds batches of another query; use its checkpoint or a new folder")
+    if not folder:
+        return
+    marks, own = (S.child_names(spark, f"{path}/{WRITER}") for path in (folder, checkpoint))
+    new = not S.path_exists(spark, f"{checkpoint}/metadata")
+    written = any("=" in name or name == "_spark_metadata" for name in S.child_names(spark, folder))
+    if (marks and written and marks != own) or (new and written):
+        raise ValueError(f"{folder} holds batches of another query; use its checkpoint or a new folder")
+    if not marks or marks != own:
+        mark = uuid.uuid4().hex if not own else own[0]
+        for path in (folder, checkpoint):
+            S.ensure_folder(spark, f"{path}/{WRITER}/{mark}")
 
 
 def run(
@@ -110,12 +123,13 @@ def run(
     writer = writer.trigger(processingTime=interval) if continuous else writer.trigger(availableNow=True)
     writer = writer.options(**(options or {}))
     if sink is not None:
-        _refuse_foreign_batches(stream.sparkSession, sink, checkpoint)
+        _refuse_foreign_batches(stream.sparkSession, getattr(sink, "path", None), checkpoint)
         writer = writer.foreachBatch(sink)
     elif fmt == "kafka":
         require_kafka(stream.sparkSession)
         writer = writer.format("kafka").option("topic", path)
     else:
+        _refuse_foreign_batches(stream.sparkSession, path, checkpoint)
         writer = writer.format(fmt).option("path", path)
     spark = stream.sparkSession
     query = writer.start()
