@@ -67,7 +67,7 @@ def distinct_viewers(views: DataFrame) -> DataFrame:
     return pairs.groupBy("productid").agg(F.count(F.lit(1)).alias("view_count"))
 
 
-WRITER = "_writer"
+WRITER = ".writer"
 
 
 def _refuse_foreign_batches(spark: SparkSession, folder: str | None, checkpoint: str) -> None:
@@ -75,20 +75,20 @@ def _refuse_foreign_batches(spark: SparkSession, folder: str | None, checkpoint:
 
     Batches are numbered from 0 by each checkpoint, and a sink skips numbers
     that it finds committed; the new query's rows would be lost. So the output
-    folder and the checkpoint that writes to it share a mark, made on the first
-    run. A checkpoint with another mark or without history is refused.
+    folder and the checkpoint that writes to it share a mark beside them, made on
+    the first run. A checkpoint with another mark or without history is refused.
     """
     if not folder:
         return
-    marks, own = (S.child_names(spark, f"{path}/{WRITER}") for path in (folder, checkpoint))
+    marks, own = (set(S.child_names(spark, f"{path.rstrip('/')}{WRITER}")) for path in (folder, checkpoint))
     new = not S.path_exists(spark, f"{checkpoint}/metadata")
-    written = any("=" in name or name == "_spark_metadata" for name in S.child_names(spark, folder))
-    if (marks and written and marks != own) or (new and written):
+    batches = S.child_names(spark, f"{folder}/_spark_metadata") + [n for n in S.child_names(spark, folder) if "=" in n]
+    if batches and (new or marks and not marks & own):
         raise ValueError(f"{folder} holds batches of another query; use its checkpoint or a new folder")
-    if not marks or marks != own:
-        mark = uuid.uuid4().hex if not own else own[0]
+    if not marks & own:
+        mark = min(own, default=uuid.uuid4().hex)
         for path in (folder, checkpoint):
-            S.ensure_folder(spark, f"{path}/{WRITER}/{mark}")
+            S.ensure_folder(spark, f"{path.rstrip('/')}{WRITER}/{mark}")
 
 
 def run(
