@@ -12,12 +12,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from shopstream.plans import activity, feeds, flows, streams, text
+from shopstream.plans import activity, feeds, flows, insights, streams, text
 from shopstream.session import build_session
 from shopstream.streaming.feeds import publish_drop_files
 from shopstream.streaming.sinks import compact_changelog
 
-MODULES = (activity, feeds, flows, streams, text)
+MODULES = (activity, feeds, flows, insights, streams, text)
 
 
 def batch_jobs() -> dict:
