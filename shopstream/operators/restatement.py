@@ -48,37 +48,25 @@ def map_move_impact(views: DataFrame, orders: DataFrame, map_lines: DataFrame, n
     )
 
 
-def category_periods(map_lines: DataFrame) -> DataFrame:
-    """(productid, sold_category, since, until): the category of each product
-    over time, by when map files landed; ``until`` is excluded, null if open."""
-    landings = good_map_lines(map_lines).groupBy("productid", F.col("dropped_at").alias("since")).agg(
-        F.max(F.struct("drop_file", "categoryid")).alias("entry")
-    )
-    following = Window.partitionBy("productid").orderBy("since")
-    return landings.select(
-        "productid",
-        F.col("entry.categoryid").alias("sold_category"),
-        "since",
-        F.lead("since").over(following).alias("until"),
-    )
-
-
 def restated_category_sales(orders: DataFrame, map_lines: DataFrame) -> DataFrame:
     """Lines and units per category at the time of sale and category of today.
 
-    Lines are summed per product and landing time before the joins, so a very
-    popular product brings one row per order file.
+    Lines are summed per product and landing time first, so a very popular
+    product brings one row per order file. Each takes the last category that
+    landed up to then, from one pass over both in order of time.
     """
     sold = O.valid_lines(orders, "dropped_at").groupBy("productid", "dropped_at").agg(
         F.count(F.lit(1)).alias("order_lines"), F.sum(F.col("quantity").cast("bigint")).alias("quantity")
     )
-    then = category_periods(map_lines)
-    in_force = (
-        (sold.productid == then.productid)
-        & (sold.dropped_at >= then.since)
-        & (then.until.isNull() | (sold.dropped_at < then.until))
+    landed = good_map_lines(map_lines).groupBy("productid", "dropped_at").agg(
+        F.max(F.struct("drop_file", "categoryid")).alias("entry")
+    )
+    stacked = sold.unionByName(landed.select("productid", "dropped_at", "entry.categoryid"), allowMissingColumns=True)
+    # Rows of equal time are in one another's frame, so a map file counts from its very landing on.
+    until_then = Window.partitionBy("productid").orderBy("dropped_at")
+    dated = stacked.withColumn("sold_category", F.last("categoryid", ignorenulls=True).over(until_then)).where(
+        "order_lines is not null"
     )
-    dated = sold.join(then, in_force, "left").select(sold.productid, "sold_category", "order_lines", "quantity")
     today = category_lookup(merge_entries(good_map_lines(map_lines))).withColumnRenamed("category_name", "current_category")
     return dated.join(today, "productid", "left").groupBy("sold_category", "current_category").agg(
         F.sum("order_lines").alias("order_lines"), F.sum("quantity").alias("quantity")

@@ -11,6 +11,8 @@ or bad and set aside in the quarantine with its file and line number.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -160,14 +162,15 @@ def raw_lines(text_rows: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(raw: DataFrame) -> DataFrame:
+def number_lines(raw: DataFrame, label: Callable[[Column], Column] = drop_file_label) -> DataFrame:
     """Exact 1-based line numbers for lines read from splittable text files.
 
     Within a file split, lines are read in order, so an increasing id taken
     right after the scan orders them. Each split's first id and line count,
     and a running sum of the counts of the file's earlier splits, give every
     line its number. Only the per-split counts (one row per split) are
-    aggregated and windowed; the lines are never gathered per file.
+    aggregated and windowed; the lines are never gathered per file. ``label``
+    names a file by its path.
     """
     rows = raw.withColumn("_row", F.monotonically_increasing_id())
     splits = rows.groupBy("_path", "_split").agg(
@@ -179,7 +182,7 @@ def number_lines(raw: DataFrame) -> DataFrame:
     # keeps the lines where they were read; with very many files it does not.
     numbered = rows.join(offsets.select("_path", "_split", "_before", "_first"), ["_path", "_split"])
     return numbered.select(
-        drop_file_label(F.col("_path")).alias("drop_file"),
+        label(F.col("_path")).alias("drop_file"),
         (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("int").alias("line_no"),
         "dropped_at",
         "line",
