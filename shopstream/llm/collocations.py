@@ -39,6 +39,8 @@ MARK_BITS = 40
 BITS = 25
 #: Text in which equal n-grams are counted together before they leave a task.
 COUNTED_BYTES = 1 << 20
+#: Spark's setting that removes the shuffle files of a query as soon as it has ended. A round needs them no longer.
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A-Z as a-z; every character that ends a piece as a line feed; a tab as a space.
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -163,10 +165,14 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -
     bound_batches(docs.sparkSession)
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     frequent: list[np.ndarray] = []
-    for width in range(1, longest):
-        frequent.append(frequent_marks(docs, frequent, width, least))
-        # Spark removes the shuffle files of a finished round when the driver collects its garbage.
-        docs.sparkSession.sparkContext._jvm.System.gc()
+    conf = docs.sparkSession.conf
+    before = conf.get(RELEASE_SHUFFLES)
+    conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        for width in range(1, longest):
+            frequent.append(frequent_marks(docs, frequent, width, least))
+    finally:
+        conf.set(RELEASE_SHUFFLES, before)
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def materialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
