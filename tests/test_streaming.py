@@ -182,6 +182,31 @@ def test_every_consumed_file_is_archived_under_its_landing_time(spark, work_dir)
     assert A.archive_consumed(spark, os.path.join(work_dir, "_checkpoints", "ingest_orders"), archive) == 0
 
 
+def test_mounted_files_are_archived_without_a_driver_call_for_each(spark, work_dir, monkeypatch):
+    from shopstream.streaming import archive as A
+    from shopstream.streaming import feeds as SF
+
+    def refuse(*_):
+        raise AssertionError("moved by the driver")
+
+    monkeypatch.setattr(A, "_move", refuse)
+    drops, archive = os.path.join(work_dir, "drops", "in bo+x"), os.path.join(work_dir, "archive")
+    _drop_orders(drops, (1, 2))
+    for name in os.listdir(drops):
+        open(os.path.join(drops, f".{name}.crc"), "wb").close()
+    SF.ingest_drop_files(spark, os.path.join(work_dir, "drops", "*", "orders_*.json"), "order", work_dir, archive_dir=archive)
+    assert os.listdir(drops) == [] and len(_files(archive)) == 2
+
+
+def test_many_small_files_are_listed_in_few_tasks(spark, work_dir):
+    from shopstream.session import LISTING_TASKS
+    from shopstream.streaming import feeds as SF
+
+    _drop_orders(work_dir, (1,))
+    SF.stream_drop_files(spark, work_dir)
+    assert int(spark.conf.get(LISTING_TASKS)) < 10_000
+
+
 def test_running_query_archives_its_last_file(spark, work_dir):
     from shopstream.streaming import feeds as SF
 
