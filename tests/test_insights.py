@@ -152,3 +152,13 @@ def test_size_percentiles_keep_their_bounds(spark, data_root):
         for p, estimate in ((50, r.p50), (90, r.p90), (99, r.p99)):
             assert estimate in values
             assert (values < estimate).mean() <= (p + 1) / 100 and (values <= estimate).mean() >= (p - 1) / 100
+
+
+def test_bulk_buyers_change_no_likeness(spark):
+    # Made-up purchases: three long baskets that overlap, and short ones.
+    rows = [("live", f"bulk{b}", f"p{i}") for b in range(3) for i in range(90) if i % (b + 2)]
+    rows += [("live", f"u{u}", f"p{(u * k) % 90}") for u in range(60) for k in (1, 3, 7)]
+    bought = spark.createDataFrame(sorted(set(rows)), "run string, userid string, productid string")
+    sellers = A.best_sellers(bought)
+    assert A.bulk_buyers(bought.groupBy("run", "userid").agg(F.collect_set("productid").alias("products")), 6, 20).count() == 3
+    assert_same_rows(A.alike_products(bought, sellers, 6, 20).collect(), A.alike_products(bought, sellers, 0).collect())
