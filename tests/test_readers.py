@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
 
 from shopstream.operators import words as W
 from shopstream.sources import category_map as M
@@ -98,6 +99,15 @@ def test_report_csv_is_one_headerless_file(spark, work_dir):
         assert sorted(handle.read().splitlines()) == ["p1,3", "p2,2"]
 
 
+def test_report_csv_is_not_computed_by_the_task_that_writes_it(spark, work_dir):
+    from pyspark import TaskContext
+
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    path = os.path.join(work_dir, "report")
+    write_report_csv(spark.range(0, 4, 1, 4).select(task("id").alias("task")), path)
+    assert_same_rows(spark.read.schema("task int").csv(path).collect(), [(0,), (1,), (2,), (3,)])
+
+
 def test_report_csv_keeps_spaces_and_commas(spark, work_dir):
     from shopstream.sources.reports import read_report_csv
 
