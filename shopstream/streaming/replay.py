@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.naming import MAP_FILE_PREFIX, ORDER_FILE_PREFIX, VIEW_FILE_PREFIX
 from shopstream.operators.reports import product_scorecard
-from shopstream.session import list_in_few_tasks
+from shopstream.session import read_in_few_tasks
 from shopstream.sources import category_map as M
 from shopstream.sources import drops as D
 from shopstream.sources import topics as TP
@@ -30,7 +30,7 @@ def archived_lines(spark: SparkSession, archive_dir: str, prefix: str) -> DataFr
     They carry the name under which the file was dropped, and its landing time,
     which a move within one file system keeps.
     """
-    list_in_few_tasks(spark)
+    read_in_few_tasks(spark)
     text = spark.read.text(archive_dir, lineSep=D.LINE_SEPARATOR, recursiveFileLookup=True, pathGlobFilter=f"{prefix}*")
     # An archived file lies in a folder that has its old name.
     return D.number_lines(D.raw_lines(text), lambda path: D.drop_file_label(F.regexp_replace(path, "/[^/]*$", "")))

@@ -207,6 +207,30 @@ def test_many_small_files_are_listed_in_few_tasks(spark, work_dir):
     assert int(spark.conf.get(LISTING_TASKS)) < 10_000
 
 
+@pytest.fixture()
+def many_small_files(spark, work_dir):
+    # 200 made-up order files of one line; by Spark's own count, a task would read four of them.
+    folder = os.path.join(work_dir, "many")
+    os.makedirs(folder)
+    for i in range(200):
+        with open(os.path.join(folder, f"orders_{i}.json"), "w", encoding="utf-8") as handle:
+            handle.write(f'{{"userid":"u{i}"}}\n')
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16m")
+    yield folder
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_stream_reads_many_small_files_in_few_tasks(spark, work_dir, many_small_files):
+    from shopstream.streaming import feeds as SF
+
+    seen = []
+    Q.run(SF.stream_drop_files(spark, many_small_files), os.path.join(work_dir, "checkpoint"),
+          sink=lambda lines, _: seen.append((lines.count(), lines.rdd.getNumPartitions())))
+    [(count, tasks)] = seen
+    assert count == 200 and tasks <= max(10, 2 * spark.sparkContext.defaultParallelism)
+
+
 def test_running_query_archives_its_last_file(spark, work_dir):
     from shopstream.streaming import feeds as SF
 
