@@ -18,7 +18,7 @@ from shopstream.operators import reports as R
 from shopstream.operators import views as V
 from shopstream.sources import topics as TP
 from shopstream.sources.reports import write_report_csv
-from shopstream.session import scratch_dir, shared_dir
+from shopstream.session import read_in_few_tasks, scratch_dir, shared_dir
 from shopstream.sources.tables import read_table
 from shopstream.sources.text import declare_table
 from shopstream.streaming import feeds as SF
@@ -139,6 +139,7 @@ def orders_json_table(spark: SparkSession, orders_dir: str, table: str = "orders
     JSON source takes numbers for text and text after an object, so the view
     decodes with the strict codec.
     """
+    read_in_few_tasks(spark)
     lines = declare_table(spark, f"{table}_lines", "line STRING", "text", orders_dir, {"lineSep": "\n"})
     parsed = J.with_payload(spark.table(lines), "line")
     orders = J.select_where(parsed, J.order_is_good(F.col("payload")), *J.decode_order(F.col("payload")))

@@ -273,6 +273,14 @@ def test_orders_table_holds_exactly_the_good_records(spark, work_dir):
     assert_same_rows(flows.orders_json_table(spark, folder, "orders_strict").select("userid").collect(), [("u1",), ("u2",)])
 
 
+def test_orders_table_reads_many_small_files_in_few_tasks(spark, many_small_files):
+    from shopstream.plans import flows
+
+    orders = flows.orders_json_table(spark, many_small_files, "orders_many")
+    assert orders.count() == 200
+    assert orders.rdd.getNumPartitions() <= max(10, 2 * spark.sparkContext.defaultParallelism)
+
+
 def test_published_views_keep_empty_objects(spark):
     from shopstream.sources import drops as D
     from shopstream.streaming import feeds as SF
